@@ -282,3 +282,119 @@ def counter_lookup_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
     counters = daily_course_clicks_from_tables(spark, tables_dir)
     keys = read_table(spark, tables_dir, "cell_puts").where(F.col("table_name") == "course_clickcount")
     return lookup_counters(keys, "row_key", counters, "day_course", "click_count")
+
+
+# ---------------------------------------------------------------- DuckDB checks
+#
+# The statements below restate the click rules in DuckDB SQL over the stored
+# ``access_messages`` table, independently of the Spark parse, so tests can
+# compare the two engines row for row.
+
+#: Characters U+0000 to U+0020, trimmed from both ends of a line.
+_EDGE_SQL = " || ".join(f"chr({code})" for code in range(0x21))
+
+#: A value as text: strict UTF-8, or, for invalid bytes, the blob's escaped
+#: form with control escapes restored and every byte above 0x7F as U+FFFD.
+_TEXT_SQL = "coalesce(try(decode(value)), {restored})".format(
+    restored="replace("
+    + "".join("replace(" for _ in range(0x20))
+    + "regexp_replace(CAST(value AS VARCHAR), '\\\\x[89A-F][0-9A-F]', '�', 'g')"
+    + "".join(f", '\\x{code:02X}', chr({code}))" for code in range(0x20))
+    + ", '\\x5C', '\\')"
+)
+
+#: Every distinct record with its parse: the fields of the clean click and the reject reason.
+CLICK_PARSE_SQL = f"""
+WITH rec AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value FROM access_messages
+), line AS (
+  SELECT *, trim({_TEXT_SQL}, {_EDGE_SQL}) AS line FROM rec
+), f AS (
+  SELECT *, string_split(line, chr(9)) AS fields FROM line
+), g AS (
+  SELECT *, fields[1] AS ip, fields[2] AS t, fields[4] AS st, fields[5] AS referer,
+    CASE WHEN fields[3] IS NULL THEN NULL
+         WHEN fields[3] = '' THEN ['']
+         WHEN rtrim(fields[3], ' ') = '' THEN []::VARCHAR[]
+         ELSE string_split(rtrim(fields[3], ' '), ' ') END AS tokens
+  FROM f
+), h AS (
+  SELECT *, tokens[2] AS url, string_split(tokens[2], '/')[2] AS seg FROM g
+), k AS (
+  SELECT *,
+    CASE WHEN url IS NULL THEN NULL
+         WHEN NOT starts_with(url, 'class') THEN 0
+         WHEN seg IS NULL OR strpos(seg, '.') = 0 THEN NULL
+         WHEN regexp_full_match(regexp_extract(seg, '^(.*)[.][^.]*$', 1), '[+-]?[0-9]+')
+           THEN TRY_CAST(regexp_extract(seg, '^(.*)[.][^.]*$', 1) AS INTEGER)
+    END AS course_id,
+    CASE WHEN regexp_full_match(st, '[+-]?[0-9]+') THEN TRY_CAST(st AS INTEGER) END AS status_code,
+    coalesce(regexp_full_match(t, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+      AND try_strptime(t, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false) AS time_ok
+  FROM h
+)
+SELECT topic, "partition", "offset", value AS raw, ip, t AS time_text,
+  replace(replace(replace(t, '-', ''), ' ', ''), ':', '') AS time, course_id, status_code, referer,
+  CASE WHEN value IS NULL THEN 'null'
+       WHEN len(fields) < 5 THEN 'fields'
+       WHEN NOT time_ok THEN 'time'
+       WHEN len(tokens) < 2 THEN 'request'
+       WHEN course_id IS NULL THEN 'course'
+       WHEN status_code IS NULL THEN 'status' END AS reason
+FROM k
+"""
+
+#: Clean clicks (the query :func:`clean_click_log_from_tables`).
+CLEAN_CLICK_LOG_SQL = f"""
+SELECT topic, "partition", "offset", ip, time, course_id, status_code, referer
+FROM ({CLICK_PARSE_SQL}) WHERE reason IS NULL
+"""
+
+#: Rejected records with the first failed check.
+CLICK_LOG_REJECTS_SQL = f"""
+SELECT topic, "partition", "offset", raw, reason FROM ({CLICK_PARSE_SQL}) WHERE reason IS NOT NULL
+"""
+
+#: Clean clicks that name a course.
+COURSE_CLICKS_SQL = f"SELECT * FROM ({CLEAN_CLICK_LOG_SQL}) WHERE course_id <> 0"
+
+#: The referring host of every clean click, by the slash rule.
+REFERER_HOST_SQL = f"""
+WITH c AS ({CLEAN_CLICK_LOG_SQL}),
+p AS (SELECT *, string_split(regexp_replace(replace(referer, '//', '/'), '/+$', ''), '/') AS parts FROM c)
+SELECT topic, "partition", "offset", referer, CASE WHEN len(parts) > 2 THEN parts[2] ELSE '' END AS host FROM p
+"""
+
+#: Course clicks with a referring host.
+REFERRED_CLICKS_SQL = f"""
+SELECT c.topic, c."partition", c."offset", h.host, c.course_id, c.time
+FROM ({COURSE_CLICKS_SQL}) c JOIN ({REFERER_HOST_SQL}) h USING (topic, "partition", "offset")
+WHERE h.host <> ''
+"""
+
+#: Clicks per event day and course.
+DAILY_COURSE_CLICKS_SQL = f"""
+SELECT substr(time, 1, 8) AS day, course_id, substr(time, 1, 8) || '_' || CAST(course_id AS VARCHAR) AS day_course,
+       count(*) AS click_count
+FROM ({COURSE_CLICKS_SQL}) GROUP BY 1, 2
+"""
+
+#: Clicks per event day, referring host and course.
+DAILY_SEARCH_CLICKS_SQL = f"""
+SELECT substr(time, 1, 8) AS day, host, course_id,
+       substr(time, 1, 8) || '_' || host || '-' || CAST(course_id AS VARCHAR) AS day_search_course, count(*) AS click_count
+FROM ({REFERRED_CLICKS_SQL}) GROUP BY 1, 2, 3
+"""
+
+#: Epoch milliseconds (UTC) and compact time of every clean click.
+TIME_TO_MILLIS_SQL = f"""
+SELECT topic, "partition", "offset", epoch_ms(strptime(time_text, '%Y-%m-%d %H:%M:%S')) AS millis, time AS compact
+FROM ({CLICK_PARSE_SQL}) WHERE reason IS NULL
+"""
+
+#: Course counters looked up for the course row keys of the cell-write log.
+COUNTER_LOOKUP_SQL = f"""
+SELECT k.row_key, coalesce(d.click_count, 0) AS click_count
+FROM (SELECT DISTINCT row_key FROM cell_puts WHERE table_name = 'course_clickcount') k
+LEFT JOIN ({DAILY_COURSE_CLICKS_SQL}) d ON d.day_course = k.row_key
+"""
