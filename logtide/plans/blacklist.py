@@ -52,3 +52,17 @@ def blacklist_malformed_from_tables(spark: SparkSession, tables_dir: str) -> Dat
     lines = lines_once(read_table(spark, tables_dir, "name_lines").select("line_id", "value"))
     _, malformed = filter_blacklisted(lines, read_table(spark, tables_dir, "blacklist_names"))
     return malformed
+
+
+#: DuckDB check of :func:`blacklist_filter_from_tables`: kept well-formed lines, one per line id.
+BLACKLIST_FILTER_SQL = """
+WITH lines AS (SELECT DISTINCT ON (line_id) line_id, value FROM name_lines),
+f AS (
+  SELECT line_id, value,
+    CASE WHEN value = '' THEN [''] WHEN rtrim(value, ',') = '' THEN []::VARCHAR[]
+         ELSE string_split(rtrim(value, ','), ',') END AS fields
+  FROM lines WHERE value IS NOT NULL
+)
+SELECT line_id, value FROM f
+WHERE len(fields) >= 2 AND fields[2] NOT IN (SELECT name FROM blacklist_names WHERE name IS NOT NULL)
+"""

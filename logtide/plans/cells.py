@@ -57,3 +57,26 @@ def course_counter_scan_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 def first_rows_from_tables(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Preview of the write log: its first ``n`` writes in write order."""
     return first_rows(read_table(spark, tables_dir, "cell_puts"), "seq", n)
+
+
+#: DuckDB check of :func:`cell_upsert_sink_from_tables`: latest write per cell.
+CELL_UPSERT_SQL = """
+SELECT table_name, row_key, family, qualifier, arg_max(value, seq) AS value, max(seq) AS seq
+FROM cell_puts GROUP BY table_name, row_key, family, qualifier
+"""
+
+#: DuckDB check of :func:`course_counter_scan_from_tables`.
+COURSE_COUNTER_SCAN_SQL = f"""
+WITH c AS ({CELL_UPSERT_SQL}),
+k AS (
+  SELECT row_key, value, CASE WHEN strpos(row_key, '_') > 0 THEN substr(row_key, strpos(row_key, '_') + 1) END AS rest
+  FROM c WHERE table_name = 'course_clickcount' AND family = 'info' AND qualifier = 'click_count'
+)
+SELECT row_key AS day_course, split_part(row_key, '_', 1) AS day,
+  CASE WHEN regexp_full_match(rest, '[+-]?[0-9]+') THEN TRY_CAST(rest AS INTEGER) END AS course_id,
+  CASE WHEN regexp_full_match(value, '[+-]?[0-9]+') THEN TRY_CAST(value AS BIGINT) END AS click_count
+FROM k
+"""
+
+#: DuckDB check of :func:`first_rows_from_tables` (n = 10).
+FIRST_ROWS_SQL = "SELECT * FROM cell_puts ORDER BY seq LIMIT 10"

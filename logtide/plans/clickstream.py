@@ -398,3 +398,9 @@ SELECT k.row_key, coalesce(d.click_count, 0) AS click_count
 FROM (SELECT DISTINCT row_key FROM cell_puts WHERE table_name = 'course_clickcount') k
 LEFT JOIN ({DAILY_COURSE_CLICKS_SQL}) d ON d.day_course = k.row_key
 """
+
+#: Records per 5-second interval of the record timestamp, each record once.
+RECORD_COUNT_SQL = """
+SELECT to_timestamp(floor(epoch("timestamp") / 5) * 5) AS batch_start, count(*) AS record_count
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM access_messages) GROUP BY 1
+"""

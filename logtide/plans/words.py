@@ -51,3 +51,26 @@ WORD_COUNT_SQL = f"""
 WITH tokens AS ({TOKENIZE_SQL})
 SELECT word, count(*) AS count FROM (SELECT unnest(words) AS word FROM tokens) GROUP BY word
 """
+
+#: DuckDB check of the per-interval word counts (5-second intervals of arrival).
+INTERVAL_WORD_COUNT_SQL = """
+WITH lines AS (SELECT DISTINCT ON (line_id) line_id, value, arrived FROM text_lines),
+w AS (
+  SELECT to_timestamp(floor(epoch(arrived) / 5) * 5) AS batch_start,
+    unnest(CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                ELSE string_split(rtrim(value, ' '), ' ') END) AS word
+  FROM lines
+)
+SELECT batch_start, word, count(*) AS count, count(*) AS total, count(*) AS wordcount FROM w GROUP BY 1, 2
+"""
+
+#: DuckDB check of the per-file word counts of landed text files.
+FILE_WORD_COUNT_SQL = """
+WITH lines AS (SELECT DISTINCT ON (line_id) line_id, file_name, value FROM text_lines),
+w AS (
+  SELECT file_name, unnest(CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                ELSE string_split(rtrim(value, ' '), ' ') END) AS word
+  FROM lines
+)
+SELECT file_name, word, count(*) AS count FROM w GROUP BY 1, 2
+"""
