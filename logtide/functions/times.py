@@ -14,7 +14,13 @@ EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 #: The exact shape of an event time: four-digit year, two digits elsewhere.
 EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+#: Largest magnitude of epoch milliseconds that converts to a calendar time (year 9999).
+MAX_EPOCH_MILLIS = 253_402_300_799_999
 
 
 def _col(c) -> Column:
@@ -41,12 +47,13 @@ def local_to_epoch_millis(wall_clock, zone: str = "UTC") -> Column:
     """Epoch milliseconds of a ``TIMESTAMP_NTZ`` wall-clock time read in ``zone``."""
     ntz = _col(wall_clock)
     utc = ntz if zone == "UTC" else F.convert_timezone(F.lit(zone), F.lit("UTC"), ntz)
-    return F.timestamp_diff("MILLISECOND", _EPOCH, utc)
+    return F.timestamp_diff("MILLISECOND", _epoch(), utc)
 
 
 def epoch_millis_to_local(millis, zone: str = "UTC") -> Column:
-    """``TIMESTAMP_NTZ`` wall-clock time in ``zone`` of epoch milliseconds."""
-    utc = F.timestamp_add("MILLISECOND", _col(millis), _EPOCH)
+    """``TIMESTAMP_NTZ`` wall-clock time in ``zone`` of epoch milliseconds; null beyond year 9999."""
+    ms = _col(millis)
+    utc = F.when(F.abs(ms) <= MAX_EPOCH_MILLIS, F.timestamp_add("MILLISECOND", ms, _epoch()))
     return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 

@@ -295,7 +295,7 @@ _EDGE_SQL = " || ".join(f"chr({code})" for code in range(0x21))
 
 #: A value as text: strict UTF-8, or, for invalid bytes, the blob's escaped
 #: form with control escapes restored and every byte above 0x7F as U+FFFD.
-_TEXT_SQL = "coalesce(try(decode(value)), {restored})".format(
+VALUE_TEXT_SQL = "coalesce(try(decode(value)), {restored})".format(
     restored="replace("
     + "".join("replace(" for _ in range(0x20))
     + "regexp_replace(CAST(value AS VARCHAR), '\\\\x[89A-F][0-9A-F]', '�', 'g')"
@@ -308,7 +308,7 @@ CLICK_PARSE_SQL = f"""
 WITH rec AS (
   SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value FROM access_messages
 ), line AS (
-  SELECT *, trim({_TEXT_SQL}, {_EDGE_SQL}) AS line FROM rec
+  SELECT *, trim({VALUE_TEXT_SQL}, {_EDGE_SQL}) AS line FROM rec
 ), f AS (
   SELECT *, string_split(line, chr(9)) AS fields FROM line
 ), g AS (

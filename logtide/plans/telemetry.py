@@ -21,6 +21,7 @@ from logtide.functions.numbers import strict_long
 from logtide.functions.text import decode_utf8
 from logtide.functions.times import millis_to_day, millis_to_second
 from logtide.operators.evaluate import compute_once
+from logtide.plans.clickstream import VALUE_TEXT_SQL
 from logtide.schemas import APP_MEASURES, RECORD_KEY
 from logtide.session import read_table, table_path
 from logtide.sources.messages import once_per_record, read_record_files
@@ -321,3 +322,96 @@ def merge_app_totals(spark: SparkSession, json_root: str, stored_path: str, out_
     old = mapped_counters(scan_mapped(table.read(), APP_TOTALS_MAPPING))
     table.write(accumulate(new, old))
     return table.read()
+
+
+# ---------------------------------------------------------------- DuckDB checks
+#
+# The statements below restate the telemetry rules in DuckDB SQL over the
+# stored tables, with DuckDB's own JSON reader and type tests.
+
+
+
+def _json_long(path: str) -> str:
+    e = f"json_extract_string(js, '{path}')"
+    return (
+        f"CASE WHEN json_type(js, '{path}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({e} AS BIGINT) "
+        f"WHEN json_type(js, '{path}') = 'VARCHAR' AND regexp_full_match({e}, '[+-]?[0-9]+') THEN TRY_CAST({e} AS BIGINT) END"
+    )
+
+
+def _json_string(path: str) -> str:
+    return f"CASE WHEN json_type(js, '{path}') = 'VARCHAR' THEN json_extract_string(js, '{path}') END"
+
+
+#: Valid telemetry messages, each record once, with typed fields.
+APP_MESSAGES_SQL = f"""
+WITH rec AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value FROM app_messages),
+j AS (SELECT *, CASE WHEN json_valid({VALUE_TEXT_SQL}) THEN CAST({VALUE_TEXT_SQL} AS JSON) END AS js FROM rec WHERE value IS NOT NULL)
+SELECT topic, "partition", "offset", {_json_long('$.userId')} AS user_id, {_json_string('$.ActiveApp')} AS active_app,
+  {_json_long('$.time')} AS time_ms, CASE WHEN json_type(js, '$.data') = 'ARRAY' THEN json_extract(js, '$.data') END AS data
+FROM j WHERE json_type(js) = 'OBJECT' AND ({_json_long('$.time')}) IS NOT NULL
+"""
+
+#: One row per usage item of every valid message.
+APP_ITEMS_SQL = f"""
+WITH m AS ({APP_MESSAGES_SQL}),
+e AS (
+  SELECT m.*, CAST(i AS INTEGER) AS item_index, json_extract(data, '$[' || i || ']') AS js
+  FROM m, LATERAL (SELECT unnest(range(0, CAST(json_array_length(data) AS BIGINT))) AS i)
+  WHERE data IS NOT NULL
+)
+SELECT topic, "partition", "offset", item_index, user_id, time_ms, active_app,
+  {_json_long('$.isNewUser')} AS is_new_user, {_json_string('$.package_id')} AS package_id,
+  {_json_string('$.package_name')} AS package_name, {_json_long('$.check_times')} AS check_times,
+  {_json_long('$.flows')} AS flows
+FROM e
+"""
+
+#: Daily counter increments of every item with a package.
+APP_METRIC_ROWS_SQL = f"""
+SELECT topic, "partition", "offset", item_index,
+  strftime(make_timestamp(time_ms * 1000), '%Y%m%d') || '_' || package_id AS key,
+  CAST(1 AS BIGINT) AS period, coalesce(is_new_user, 0) AS new_user, CAST(1 AS BIGINT) AS online, coalesce(flows, 0) AS flow
+FROM ({APP_ITEMS_SQL}) WHERE package_id IS NOT NULL
+"""
+
+#: Per-second traffic rows of every item with a package.
+APP_REALTIME_ROWS_SQL = f"""
+SELECT topic, "partition", "offset", item_index,
+  strftime(make_timestamp(time_ms * 1000), '%Y%m%d%H%M%S') || '_' || package_id AS second_package,
+  coalesce(flows, 0) AS flow, CAST(1 AS BIGINT) AS active_time
+FROM ({APP_ITEMS_SQL}) WHERE package_id IS NOT NULL
+"""
+
+#: Daily counters per package.
+DAILY_APP_METRICS_SQL = f"""
+SELECT strftime(make_timestamp(time_ms * 1000), '%Y%m%d') AS day, package_id,
+  strftime(make_timestamp(time_ms * 1000), '%Y%m%d') || '_' || package_id AS key,
+  count(*) AS period, CAST(sum(coalesce(is_new_user, 0)) AS BIGINT) AS new_user, count(*) AS online,
+  CAST(sum(coalesce(flows, 0)) AS BIGINT) AS flow
+FROM ({APP_ITEMS_SQL}) WHERE package_id IS NOT NULL GROUP BY 1, 2
+"""
+
+#: The stored counters with the daily counters added by key.
+ACCUMULATE_TOTALS_SQL = f"""
+SELECT key, CAST(sum(coalesce(period, 0)) AS BIGINT) AS period, CAST(sum(coalesce(new_user, 0)) AS BIGINT) AS new_user,
+  CAST(sum(coalesce(online, 0)) AS BIGINT) AS online, CAST(sum(coalesce(flow, 0)) AS BIGINT) AS flow
+FROM (
+  SELECT key, period, new_user, online, flow FROM ({DAILY_APP_METRICS_SQL})
+  UNION ALL SELECT key, period, newUser, online, flow FROM app_totals
+) GROUP BY key
+"""
+
+#: The stored counter table through its column mapping.
+KEYED_TABLE_SCAN_SQL = "SELECT key AS col0, period AS col1, newUser AS col2, online AS col3, flow AS col4 FROM app_totals"
+
+#: The stored counters with daily counters written over them by key (replace, not add).
+KEYED_UPSERT_SQL = f"""
+SELECT key, period, new_user, online, flow FROM ({DAILY_APP_METRICS_SQL})
+UNION ALL
+SELECT key, period, newUser AS new_user, online, flow FROM app_totals
+WHERE key NOT IN (SELECT key FROM ({DAILY_APP_METRICS_SQL}))
+"""
+
+#: The daily counters as a keyed table.
+APP_COUNTERS_SQL = f"SELECT key, period, new_user, online, flow FROM ({DAILY_APP_METRICS_SQL})"
