@@ -333,7 +333,7 @@ WITH rec AS (
       AND try_strptime(t, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false) AS time_ok
   FROM h
 )
-SELECT topic, "partition", "offset", value AS raw, ip, t AS time_text,
+SELECT topic, "partition", "offset", value AS raw, ip, t AS time_text, len(fields) AS n_fields, len(tokens) AS n_tokens, url,
   replace(replace(replace(t, '-', ''), ' ', ''), ':', '') AS time, course_id, status_code, referer,
   CASE WHEN value IS NULL THEN 'null'
        WHEN len(fields) < 5 THEN 'fields'
@@ -404,3 +404,21 @@ RECORD_COUNT_SQL = """
 SELECT to_timestamp(floor(epoch("timestamp") / 5) * 5) AS batch_start, count(*) AS record_count
 FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM access_messages) GROUP BY 1
 """
+
+#: The course number of each request URL (records with three tab fields and two request tokens).
+COURSE_ID_FROM_URL_SQL = f"""
+SELECT topic, "partition", "offset", url, course_id, course_id IS NULL AS malformed
+FROM ({CLICK_PARSE_SQL}) WHERE n_fields >= 3 AND n_tokens >= 2
+"""
+
+#: Each record's value as text, nothing trimmed.
+MESSAGE_VALUE_SQL = f"""
+SELECT topic, "partition", "offset", {VALUE_TEXT_SQL} AS line
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM access_messages)
+"""
+
+#: Each record's value as text, control characters and spaces trimmed at both ends.
+DECODE_BODY_SQL = f"""
+SELECT topic, "partition", "offset", trim({VALUE_TEXT_SQL}, {_EDGE_SQL}) AS text
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM access_messages)
+"""

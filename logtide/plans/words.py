@@ -74,3 +74,19 @@ w AS (
 )
 SELECT file_name, word, count(*) AS count FROM w GROUP BY 1, 2
 """
+
+#: DuckDB check of the per-interval word counts of agent bodies (edge-trimmed before splitting).
+AGENT_WORD_COUNT_SQL = """
+WITH lines AS (
+  SELECT DISTINCT ON (line_id) line_id, arrived,
+    trim(value, """ + " || ".join(f"chr({code})" for code in range(0x21)) + """) AS value
+  FROM text_lines
+),
+w AS (
+  SELECT to_timestamp(floor(epoch(arrived) / 5) * 5) AS batch_start,
+    unnest(CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                ELSE string_split(rtrim(value, ' '), ' ') END) AS word
+  FROM lines
+)
+SELECT batch_start, word, count(*) AS count FROM w GROUP BY 1, 2
+"""
