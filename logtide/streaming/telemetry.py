@@ -28,7 +28,7 @@ from logtide.schemas import APP_COUNTERS, APP_MEASURES, RECORD_KEY
 from logtide.streaming.clickstream import distinct_records
 from logtide.streaming.runner import run_foreach_batch
 
-BATCH_LOG = T.StructType([T.StructField("records", T.LongType())])
+BATCH_LOG = T.StructType([T.StructField("records", T.LongType()), T.StructField("non_empty_so_far", T.LongType())])
 PUBLISHED = T.StructType([T.StructField("version", T.LongType()), T.StructField("up_to_batch", T.LongType())])
 REJECTS = T.StructType(
     [
@@ -48,7 +48,7 @@ class AppCounterStores:
         self.spark = spark
         self.job_dir = job_dir.rstrip("/")
         self.deltas = BatchDeltaStore(spark, f"{job_dir}/deltas", APP_COUNTERS, ["key"], APP_MEASURES)
-        self.batch_log = BatchDeltaStore(spark, f"{job_dir}/batch_log", BATCH_LOG, [], ["records"])
+        self.batch_log = BatchDeltaStore(spark, f"{job_dir}/batch_log", BATCH_LOG, [], ["records", "non_empty_so_far"])
         self.rejects = BatchDeltaStore(spark, f"{job_dir}/rejects", REJECTS, RECORD_KEY, [])
         self.base = base
 
@@ -57,10 +57,17 @@ class AppCounterStores:
             store.create()
         return self
 
-    def non_empty_batches(self, up_to_batch: int) -> int:
-        """How many non-empty batches have been stored up to ``up_to_batch`` (across restarts)."""
-        log = self.batch_log.deltas(after_batch=-1, up_to_batch=up_to_batch)
-        return int(log.where(F.col("records") > 0).select("batch_id").distinct().count())
+    def non_empty_before(self, batch_id: int) -> int:
+        """Non-empty batches stored before ``batch_id``, read from the previous batch's log entry.
+
+        Every batch logs the running count, so this reads one small folder
+        however long the stream has run; a replayed batch reads the same entry.
+        """
+        row = self.batch_log.deltas(after_batch=batch_id - 2, up_to_batch=batch_id - 1).agg(F.max("non_empty_so_far")).first()
+        if row[0] is None and batch_id > 0:
+            # No entry for the previous id: take the latest entry before this batch.
+            row = self.batch_log.deltas(up_to_batch=batch_id - 1).agg(F.max("non_empty_so_far")).first()
+        return int(row[0] or 0)
 
     def _published_log(self) -> DataFrame:
         return self.spark.read.schema(PUBLISHED).json(f"{self.job_dir}/published/_log")
@@ -110,10 +117,11 @@ def app_counter_handler(stores: AppCounterStores, *, publish_every: int = 10, zo
             n_records = parsed.count()
             rows = metric_rows(flatten_items(valid_messages(parsed)), zone)
             stores.deltas.write(sum_metrics(rows), batch_id)
-            stores.batch_log.write(batch.sparkSession.createDataFrame([(int(n_records),)], BATCH_LOG), batch_id)
+            ordinal = stores.non_empty_before(batch_id) + (1 if n_records else 0)
+            log_row = batch.sparkSession.createDataFrame([(int(n_records), ordinal)], BATCH_LOG)
+            stores.batch_log.write(log_row, batch_id)
             if n_records == 0:
                 return
-            ordinal = stores.non_empty_batches(batch_id)
             if ordinal % publish_every == 1 or publish_every == 1:
                 version = stores.publish(batch_id)
                 report(f"batch {batch_id}: non-empty batch {ordinal}, published version {version}")
