@@ -51,10 +51,64 @@ class BatchDeltaStore:
             df = df.where(F.col("batch_id") <= up_to_batch)
         return df
 
-    def totals(self, after_batch: int | None = None, up_to_batch: int | None = None) -> DataFrame:
-        """Sum of the measures per key over the deltas (in the bounds, if given)."""
+    def _sum(self, df: DataFrame) -> DataFrame:
         sums = [F.sum(m).cast("bigint").alias(m) for m in self.measures]
-        return self.deltas(after_batch, up_to_batch).groupBy(*self.keys).agg(*sums)
+        return df.groupBy(*self.keys).agg(*sums)
+
+    def totals(self, after_batch: int | None = None, up_to_batch: int | None = None) -> DataFrame:
+        """Sum of the measures per key over the deltas (in the bounds, if given).
+
+        Without bounds, the latest snapshot (see :meth:`compact`) stands in
+        for the deltas it covers, so only newer deltas are read.
+        """
+        if after_batch is None and up_to_batch is None:
+            last = self.last_snapshot()
+            if last is not None:
+                cols = [f.name for f in self.schema.fields]
+                newer = self.deltas(after_batch=last[1]).select(*cols)
+                return self._sum(self._snapshot(last[0]).select(*cols).unionByName(newer))
+        return self._sum(self.deltas(after_batch, up_to_batch))
+
+    # Snapshots live in ``_snapshots`` (folders starting with "_" are not read as deltas).
+
+    def _snapshot(self, version: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/_snapshots/v={version}")
+
+    def last_snapshot(self) -> tuple[int, int] | None:
+        """(version, last batch covered) of the latest snapshot, or None."""
+        try:
+            row = (
+                self.spark.read.schema("version BIGINT, up_to_batch BIGINT")
+                .json(f"{self.root}/_snapshots/_log")
+                .orderBy(F.col("version").desc())
+                .first()
+            )
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+        return None if row is None else (int(row["version"]), int(row["up_to_batch"]))
+
+    def compact(self, up_to_batch: int) -> None:
+        """Write the totals through ``up_to_batch`` as a snapshot: the last snapshot plus the newer deltas.
+
+        Each compaction reads only the deltas since the previous one, so the
+        cost of reading totals stays bounded however long the stream runs.
+        Deltas stay in place (a replay still overwrites its own delta; a
+        replay older than the snapshot is not expected, as batches commit in order).
+        """
+        last = self.last_snapshot()
+        if last is not None and last[1] >= up_to_batch:
+            return
+        cols = [f.name for f in self.schema.fields]
+        newer = self.deltas(after_batch=None if last is None else last[1], up_to_batch=up_to_batch).select(*cols)
+        base = newer if last is None else self._snapshot(last[0]).select(*cols).unionByName(newer)
+        version = 1 if last is None else last[0] + 1
+        keyed = self._sum(base).select(*cols)
+        keyed.write.mode("overwrite").parquet(f"{self.root}/_snapshots/v={version}")
+        self.spark.createDataFrame([(version, up_to_batch)], "version BIGINT, up_to_batch BIGINT").coalesce(1).write.mode(
+            "append"
+        ).json(f"{self.root}/_snapshots/_log")
 
 
 def lookup_counters(keys: DataFrame, key_col: str, counters: DataFrame, counter_key: str, value_col: str) -> DataFrame:

@@ -88,8 +88,8 @@ class ClickCounterStores:
         return self.stats.deltas().where(F.col("batch_id") >= 0).select("batch_id", "record_count")
 
 
-def click_counter_handler(stores: ClickCounterStores, *, url_prefix: str = "class", report=print):
-    """The per-batch work of the click-counter job."""
+def click_counter_handler(stores: ClickCounterStores, *, url_prefix: str = "class", compact_every: int = 50, report=print):
+    """The per-batch work of the click-counter job; counters are compacted every ``compact_every`` batches."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_click_records(batch, url_prefix=url_prefix).persist()
@@ -102,6 +102,9 @@ def click_counter_handler(stores: ClickCounterStores, *, url_prefix: str = "clas
             course, search = daily_counters(click_keys(parsed))
             stores.course.write(course.select("day", "course_id", "click_count"), batch_id)
             stores.search.write(search.select("day", "host", "course_id", "click_count"), batch_id)
+            if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+                stores.course.compact(batch_id)
+                stores.search.compact(batch_id)
         finally:
             parsed.unpersist()
 
@@ -115,6 +118,7 @@ def run_click_counters(
     *,
     dedupe_delay: str | None = None,
     url_prefix: str = "class",
+    compact_every: int = 50,
 ) -> ClickCounterStores:
     """Run the click-counter job over a stream of message records; returns its stores.
 
@@ -125,7 +129,7 @@ def run_click_counters(
     stores = ClickCounterStores(records.sparkSession, job_dir).create()
     run_foreach_batch(
         distinct_records(records, dedupe_delay),
-        click_counter_handler(stores, url_prefix=url_prefix),
+        click_counter_handler(stores, url_prefix=url_prefix, compact_every=compact_every),
         f"{job_dir}/checkpoint",
         trigger,
     )

@@ -115,3 +115,15 @@ def test_publish_cadence_counts_non_empty_batches(spark, scratch):
     assert [r["up_to_batch"] for r in log] == [0, 10, 20]
     periods = [spark.read.parquet(f"{stores.job_dir}/published/v={r['version']}").collect()[0]["period"] for r in log]
     assert periods == [1, 11, 21]
+
+
+def test_compacted_totals_equal_summed_deltas(spark, scratch):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    store = BatchDeltaStore(spark, f"{scratch}/store", schema, ["k"], ["n"]).create()
+    for b in range(6):
+        store.write(spark.createDataFrame([("a", 1), (f"k{b % 2}", b)], schema), b)
+        if b in (2, 4):
+            store.compact(b)
+    store.write(spark.createDataFrame([("a", 5)], schema), 4)  # a replay after compaction of a later batch is not read twice
+    got = {r["k"]: r["n"] for r in store.totals().collect()}
+    assert got["a"] == 6 and got["k0"] == 0 + 2 + 4 and got["k1"] == 1 + 3 + 5
