@@ -207,17 +207,17 @@ def _items_once(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_app_events_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per usage item of every valid message."""
-    return _items_once(spark, tables_dir).dropDuplicates([*RECORD_KEY, "item_index"])
+    return once_per_record(_items_once(spark, tables_dir))
 
 
 def app_metric_rows_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each usage item as a daily per-package counter increment."""
-    return metric_rows(_items_once(spark, tables_dir)).dropDuplicates([*RECORD_KEY, "item_index"])
+    return once_per_record(metric_rows(_items_once(spark, tables_dir)))
 
 
 def app_realtime_rows_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each usage item as a per-second, per-package traffic row."""
-    return realtime_rows(_items_once(spark, tables_dir)).dropDuplicates([*RECORD_KEY, "item_index"])
+    return once_per_record(realtime_rows(_items_once(spark, tables_dir)))
 
 
 def daily_app_metrics_of(items: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -225,7 +225,7 @@ def daily_app_metrics_of(items: DataFrame, zone: str = "UTC") -> DataFrame:
     narrow = items.where(F.col("package_id").isNotNull()).select(
         *RECORD_KEY, "item_index", "time_ms", "package_id", "is_new_user", "flows"
     )
-    return daily_metrics(narrow.dropDuplicates([*RECORD_KEY, "item_index"]), zone)
+    return daily_metrics(once_per_record(narrow), zone)
 
 
 def daily_app_metrics_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

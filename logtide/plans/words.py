@@ -9,9 +9,9 @@ from logtide.functions.text import tokenize
 from logtide.session import read_table
 
 
-def lines_once(lines: DataFrame, key: str = "line_id") -> DataFrame:
-    """One row per line id (rows sharing an id are copies of one received line)."""
-    return lines.dropDuplicates([key])
+def lines_once(lines: DataFrame) -> DataFrame:
+    """One row per line id: rows sharing an id are copies of one received line, so equal rows collapse."""
+    return lines.distinct()
 
 
 def words_of(lines: DataFrame, value: str = "value", keep=()) -> DataFrame:

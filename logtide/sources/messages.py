@@ -85,11 +85,15 @@ def stream_record_files(spark: SparkSession, folder: str, max_files_per_trigger:
 def once_per_record(records: DataFrame) -> DataFrame:
     """Keep one row per (topic, partition, offset).
 
-    Copies of a record are equal rows (a replayed fetch), so any one stands
-    for all.  The de-duplication combines map-side, so a record copied many
-    times costs one row per input partition in the shuffle.
+    Rows that share a record key are copies of one record (a replayed fetch),
+    and columns derived from a record are equal across its copies, so
+    removing duplicate rows leaves exactly one row per record.  ``distinct``
+    plans as a hash aggregation that combines map-side: a record copied many
+    times costs one row per input partition in the shuffle, and no sort is
+    needed (a key-only ``dropDuplicates`` would keep string columns in sort-
+    based aggregation buffers).
     """
-    return records.dropDuplicates(RECORD_KEY)
+    return records.distinct()
 
 
 def message_text(value="value") -> Column:

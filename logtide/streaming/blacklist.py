@@ -26,7 +26,7 @@ def run_blacklist_filter(lines: DataFrame, blacklist: DataFrame, job_dir: str, t
     quarantine = BatchDeltaStore(spark, f"{job_dir}/malformed", LINES, ["line_id"], []).create()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        once = batch.select("line_id", "value").dropDuplicates(["line_id"])
+        once = batch.select("line_id", "value").distinct()
         kept, malformed = filter_blacklisted(once, names)
         kept = kept.persist()
         kept_store.write(kept, batch_id)
@@ -36,4 +36,4 @@ def run_blacklist_filter(lines: DataFrame, blacklist: DataFrame, job_dir: str, t
         kept.unpersist()
 
     run_foreach_batch(lines, handle, f"{job_dir}/checkpoint", trigger)
-    return kept_store.deltas().select("line_id", "value").dropDuplicates(["line_id"])
+    return kept_store.deltas().select("line_id", "value").distinct()

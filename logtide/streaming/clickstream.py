@@ -81,7 +81,7 @@ class ClickCounterStores:
         return t.select("day", "host", "course_id", key.alias("day_search_course"), "click_count")
 
     def rejected(self) -> DataFrame:
-        return self.rejects.deltas().drop("batch_id").dropDuplicates(RECORD_KEY)
+        return self.rejects.deltas().drop("batch_id").distinct()
 
     def record_counts(self) -> DataFrame:
         """Records per micro-batch: (batch_id, record_count)."""
