@@ -415,3 +415,18 @@ WHERE key NOT IN (SELECT key FROM ({DAILY_APP_METRICS_SQL}))
 
 #: The daily counters as a keyed table.
 APP_COUNTERS_SQL = f"SELECT key, period, new_user, online, flow FROM ({DAILY_APP_METRICS_SQL})"
+
+
+def infer_message_schema(records: DataFrame) -> DataFrame:
+    """Discover the JSON schema of message values (opt-in; jobs read with a declared schema).
+
+    Returns one row: the merged schema of every value that parses, as text.
+    Structs read ``OBJECT<...>`` and fractions ``DECIMAL``, in the notation of
+    Spark's semi-structured values.
+    """
+    return records.select(F.try_parse_json(decode_utf8("value")).alias("v")).select(F.schema_of_variant_agg("v").alias("schema"))
+
+
+def app_message_schema_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inferred JSON schema of all telemetry messages."""
+    return infer_message_schema(read_record_files(spark, table_path(tables_dir, "app_messages")))

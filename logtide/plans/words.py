@@ -90,3 +90,18 @@ w AS (
 )
 SELECT batch_start, word, count(*) AS count FROM w GROUP BY 1, 2
 """
+
+
+def word_count_sql(spark: SparkSession, lines: DataFrame, view: str = "words") -> DataFrame:
+    """Word totals through SQL: the words are registered as a view and counted with ``GROUP BY``."""
+    words_of(lines_once(lines)).createOrReplaceTempView(view)
+    return spark.sql(f"SELECT word, count(*) AS total FROM {view} GROUP BY word")
+
+
+def word_count_sql_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every word over all distinct lines, counted by SQL over a view."""
+    return word_count_sql(spark, read_table(spark, tables_dir, "text_lines").select("line_id", "value"))
+
+
+#: DuckDB check of :func:`word_count_sql_from_tables`.
+WORD_TOTAL_SQL = f"SELECT word, count AS total FROM ({WORD_COUNT_SQL})"
