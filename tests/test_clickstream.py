@@ -17,6 +17,7 @@ def _records(spark, lines):
     return spark.createDataFrame(rows, MESSAGE_RECORD)
 
 
+# Access-log lines made up for the test, several deliberately malformed or corrupted.
 LINES = [
     b"10.0.0.1\t2024-03-01 10:00:00\tGET class/146.html HTTP/1.1\t200\thttp://www.find.example/web?q=x",
     b"10.0.0.2\t2024-03-01 10:00:01\tGET class/146.html HTTP/1.1\t404\t-",

@@ -69,6 +69,7 @@ def test_jdbc_replay_replaces_its_rows(spark, scratch):
 
 
 def _click_records(spark, n_days=3):
+    """Access-log records made up for the test, with one replayed copy and one junk line."""
     rows = []
     for i in range(60):
         day = 1 + i % n_days

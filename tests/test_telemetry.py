@@ -24,6 +24,7 @@ def _msg(items, time=DAY_MS, **extra):
 
 
 def test_parse_accepts_quoted_numbers_and_rejects_non_objects(spark):
+    # Messages made up for the test, including deliberately broken JSON.
     values = [
         _msg([{"isNewUser": "1", "package_id": "p1", "package_name": "Zoë \"q\" \\", "check_times": 2, "flows": "123"}], time=str(DAY_MS)),
         _msg([{"isNewUser": 0, "package_id": 5, "flows": None}]),

@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows
 
 
 def test_blacklist_small_case(spark):
+    # Visit lines and names made up for the test.
     lines = spark.createDataFrame(
         [(1, "1,x"), (2, "2,y"), (3, "3,z"), (4, "3,z"), (5, "20240301,"), (6, "20240301;x"), (7, "4, x"), (8, "5,X,extra"), (9, "6,,q")],
         "line_id long, value string",
