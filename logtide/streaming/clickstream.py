@@ -92,7 +92,12 @@ def click_counter_handler(stores: ClickCounterStores, *, url_prefix: str = "clas
     """The per-batch work of the click-counter job; counters are compacted every ``compact_every`` batches."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_click_records(batch, url_prefix=url_prefix).persist()
+        # Cache only what the outputs need; raw bytes are kept for rejects alone.
+        parsed = (
+            parse_click_records(batch, url_prefix=url_prefix)
+            .select(*RECORD_KEY, F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw"), "reason", "ip", "time", "course_id", "status_code", "referer")
+            .persist()
+        )
         try:
             n = parsed.count()
             report(f"batch {batch_id}: {n} records")

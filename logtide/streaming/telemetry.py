@@ -111,7 +111,12 @@ def app_counter_handler(stores: AppCounterStores, *, publish_every: int = 10, zo
     """Per-batch work: parse, count, store the delta, publish on the cadence."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_app_records(batch).persist()
+        # Cache only what the outputs need; raw bytes are kept for rejects alone.
+        parsed = (
+            parse_app_records(batch)
+            .select(*RECORD_KEY, F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw"), "user_id", "active_app", "time_ms", "items", "reason")
+            .persist()
+        )
         try:
             stores.rejects.write(rejected_messages(parsed), batch_id)
             n_records = parsed.count()
