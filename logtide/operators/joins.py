@@ -21,8 +21,25 @@ def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     return side
 
 
-def anti_join_on(left: DataFrame, right_keys: DataFrame, left_key: str, right_key: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Rows of ``left`` whose ``left_key`` equals no ``right_key`` (nulls on the right never match)."""
-    keys = right_keys.select(F.col(right_key).alias("_anti_key")).where(F.col("_anti_key").isNotNull()).distinct()
-    keys = broadcast_if_small(keys, max_broadcast_rows)
+def distinct_keys(keys: DataFrame, key: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """The distinct non-null values of ``key`` as column ``_anti_key``, hinted for broadcast when small enough."""
+    prepared = keys.select(F.col(key).alias("_anti_key")).where(F.col("_anti_key").isNotNull()).distinct()
+    return broadcast_if_small(prepared, max_broadcast_rows)
+
+
+def anti_join_on(
+    left: DataFrame,
+    right_keys: DataFrame,
+    left_key: str,
+    right_key: str,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    *,
+    prepared: bool = False,
+) -> DataFrame:
+    """Rows of ``left`` whose ``left_key`` equals no ``right_key`` (nulls on the right never match).
+
+    With ``prepared``, ``right_keys`` is already the output of
+    :func:`distinct_keys` (for example cached once for a whole stream).
+    """
+    keys = right_keys if prepared else distinct_keys(right_keys, right_key, max_broadcast_rows)
     return left.join(keys, left[left_key] == keys["_anti_key"], "left_anti")

@@ -26,15 +26,17 @@ def with_visit_name(lines: DataFrame, value: str = "value") -> DataFrame:
     ).drop("_fields")
 
 
-def filter_blacklisted(lines: DataFrame, blacklist: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
+def filter_blacklisted(lines: DataFrame, blacklist: DataFrame, value: str = "value", *, prepared: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split visit lines into (kept, malformed); kept lines are whole and not blacklisted.
 
     The blacklist is de-duplicated, stripped of nulls and broadcast when its
-    size allows; beyond that the join shuffles both sides on the name.
+    size allows; beyond that the join shuffles both sides on the name.  With
+    ``prepared`` the blacklist is already the output of
+    :func:`logtide.operators.joins.distinct_keys` on ``name``.
     """
     named = with_visit_name(lines, value)
     good = named.where(~F.col("malformed"))
-    kept = anti_join_on(good, blacklist, "name", "name").drop("name", "malformed")
+    kept = anti_join_on(good, blacklist, "name", "name", prepared=prepared).drop("name", "malformed")
     malformed = named.where(F.col("malformed")).drop("name", "malformed")
     return kept, malformed
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from logtide.operators.counters import BatchDeltaStore
-from logtide.operators.joins import broadcast_if_small
+from logtide.operators.joins import distinct_keys
 from logtide.plans.blacklist import filter_blacklisted
 from logtide.streaming.runner import run_foreach_batch
 
@@ -21,13 +21,13 @@ def run_blacklist_filter(lines: DataFrame, blacklist: DataFrame, job_dir: str, t
     Each batch's kept lines are printed.
     """
     spark = lines.sparkSession
-    names = broadcast_if_small(blacklist.select("name").where("name IS NOT NULL").distinct()).cache()
+    names = distinct_keys(blacklist, "name").cache()
     kept_store = BatchDeltaStore(spark, f"{job_dir}/kept", LINES, ["line_id"], []).create()
     quarantine = BatchDeltaStore(spark, f"{job_dir}/malformed", LINES, ["line_id"], []).create()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         once = batch.select("line_id", "value").distinct()
-        kept, malformed = filter_blacklisted(once, names)
+        kept, malformed = filter_blacklisted(once, names, prepared=True)
         kept = kept.persist()
         kept_store.write(kept, batch_id)
         quarantine.write(malformed, batch_id)
