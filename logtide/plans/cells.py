@@ -20,7 +20,10 @@ CELL = ["table_name", "row_key", "family", "qualifier"]
 def latest_cells(puts: DataFrame) -> DataFrame:
     """One row per cell ever written: the value and seq of its latest write.
 
-    The result does not depend on read order: the largest ``seq`` wins.
+    The result does not depend on read order: the largest ``seq`` wins.  The
+    aggregate keeps (seq, value) pairs, so Spark runs it sort-based, with a
+    partial aggregate on each input partition before the shuffle; that beats
+    finding each cell's largest seq and joining the whole log back on it.
     """
     latest = F.max(F.struct("seq", "value")).alias("_latest")
     return puts.groupBy(*CELL).agg(latest).select(*CELL, "_latest.value", "_latest.seq")
