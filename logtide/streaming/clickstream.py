@@ -42,17 +42,22 @@ REJECTS = T.StructType(
 BATCH_STATS = T.StructType([T.StructField("record_count", T.LongType())])
 
 
-def distinct_records(records: DataFrame, dedupe_delay: str | None = None) -> DataFrame:
+def distinct_records(records: DataFrame, dedupe: str | None = "exact") -> DataFrame:
     """Drop records already seen in earlier batches (same topic, partition and offset).
 
-    Without ``dedupe_delay`` every record key is remembered (exact for any
-    order).  With a delay such as ``"1 day"``, keys are forgotten once the
-    record-timestamp watermark passes them, which bounds the state; a record
-    whose timestamp is behind the watermark is then dropped as late.
+    ``"exact"`` remembers every record key (right for any order; state grows
+    with the stream, so use the RocksDB state store).  A delay such as
+    ``"1 day"`` forgets keys once the record-timestamp watermark passes them,
+    which bounds the state; a record whose timestamp is behind the watermark
+    is then dropped as late.  ``None`` skips the step: right for Spark's
+    Kafka source, which never delivers an offset twice (a replayed
+    micro-batch is absorbed by the sinks' per-batch overwrite).
     """
-    if dedupe_delay:
-        return records.withWatermark("timestamp", dedupe_delay).dropDuplicatesWithinWatermark(RECORD_KEY)
-    return records.dropDuplicates(RECORD_KEY)
+    if dedupe is None:
+        return records
+    if dedupe == "exact":
+        return records.dropDuplicates(RECORD_KEY)
+    return records.withWatermark("timestamp", dedupe).dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
 class ClickCounterStores:
@@ -121,19 +126,20 @@ def run_click_counters(
     job_dir: str,
     trigger: dict,
     *,
-    dedupe_delay: str | None = None,
+    dedupe: str | None = "exact",
     url_prefix: str = "class",
     compact_every: int = 50,
 ) -> ClickCounterStores:
     """Run the click-counter job over a stream of message records; returns its stores.
 
     ``records`` has the message-record layout (a topic read by offset or as a
-    consumer group, or landed record files).  Re-running with the same
-    ``job_dir`` resumes from its checkpoint.
+    consumer group, or landed record files); ``dedupe`` is passed to
+    :func:`distinct_records`.  Re-running with the same ``job_dir`` resumes
+    from its checkpoint.
     """
     stores = ClickCounterStores(records.sparkSession, job_dir).create()
     run_foreach_batch(
-        distinct_records(records, dedupe_delay),
+        distinct_records(records, dedupe),
         click_counter_handler(stores, url_prefix=url_prefix, compact_every=compact_every),
         f"{job_dir}/checkpoint",
         trigger,

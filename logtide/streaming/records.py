@@ -14,7 +14,14 @@ COUNTS = T.StructType([T.StructField("batch_start", T.TimestampType()), T.Struct
 
 
 def run_record_counts(
-    records: DataFrame, job_dir: str, trigger: dict, *, interval: str = "5 seconds", time_col: str = "timestamp", report=print
+    records: DataFrame,
+    job_dir: str,
+    trigger: dict,
+    *,
+    interval: str = "5 seconds",
+    time_col: str = "timestamp",
+    dedupe: str | None = "exact",
+    report=print,
 ) -> DataFrame:
     """Records per interval of the record timestamp, each (topic, partition, offset) once.
 
@@ -34,5 +41,5 @@ def run_record_counts(
         counts.show(10, truncate=False)
         counts.unpersist()
 
-    run_foreach_batch(distinct_records(records), handle, f"{job_dir}/checkpoint", trigger)
+    run_foreach_batch(distinct_records(records, dedupe), handle, f"{job_dir}/checkpoint", trigger)
     return store.totals()

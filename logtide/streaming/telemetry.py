@@ -143,7 +143,7 @@ def run_app_counters(
     *,
     base: DataFrame | None = None,
     publish_every: int = 10,
-    dedupe_delay: str | None = None,
+    dedupe: str | None = "exact",
     zone: str = "UTC",
 ) -> AppCounterStores:
     """Run the app-counter job over a stream of telemetry message records.
@@ -155,7 +155,7 @@ def run_app_counters(
     """
     stores = AppCounterStores(records.sparkSession, job_dir, base).create()
     run_foreach_batch(
-        distinct_records(records, dedupe_delay),
+        distinct_records(records, dedupe),
         app_counter_handler(stores, publish_every=publish_every, zone=zone),
         f"{job_dir}/checkpoint",
         trigger,

@@ -128,3 +128,13 @@ def test_compacted_totals_equal_summed_deltas(spark, scratch):
     store.write(spark.createDataFrame([("a", 5)], schema), 4)  # a replay after compaction of a later batch is not read twice
     got = {r["k"]: r["n"] for r in store.totals().collect()}
     assert got["a"] == 6 and got["k0"] == 0 + 2 + 4 and got["k1"] == 1 + 3 + 5
+
+
+def test_bounded_dedupe_counts_each_record_once(spark, scratch):
+    records = _click_records(spark)
+    landing = f"{scratch}/in"
+    records.orderBy("timestamp").coalesce(1).write.parquet(landing)
+    stores = run_click_counters(stream_record_files(spark, landing, 1), f"{scratch}/job", AVAILABLE_NOW, dedupe="1 hour")
+    clicks = C.once_per_record(C.course_clicks(C.clean_clicks(C.parse_click_records(records))))
+    batch = C.count_course_clicks(clicks.select("topic", "partition", "offset", "time", "course_id"))
+    assert sorted(map(tuple, stores.course_table().collect())) == sorted(map(tuple, batch.collect()))
