@@ -28,19 +28,21 @@ CLICK_COLUMNS = ["ip", "time", "course_id", "status_code", "referer"]
 REJECT_REASONS = ["null", "fields", "time", "request", "course", "status"]
 
 
-def parse_click_records(records: DataFrame, *, url_prefix: str = "class") -> DataFrame:
+def parse_click_records(records: DataFrame, *, url_prefix: str = "class", keep=()) -> DataFrame:
     """Parse every record's line; one output row per input row (narrow, no shuffle).
 
     Columns: the record key, ``raw`` (the value bytes), the parsed click
     fields, ``event_time`` (wall clock) and ``reason`` (null when the line is
     valid).  Each stage names its result, so every regular expression runs
-    once per row.
+    once per row.  Columns named in ``keep`` are carried through unchanged.
     """
-    line = records.select(*RECORD_KEY, F.col("value").alias("raw"), strip_control(decode_utf8("value")).alias("_line"))
-    fielded = line.select(*RECORD_KEY, "raw", split_keep_inner(F.col("_line"), "\t").alias("_fields"))
+    keep = list(keep)
+    line = records.select(*RECORD_KEY, *keep, F.col("value").alias("raw"), strip_control(decode_utf8("value")).alias("_line"))
+    fielded = line.select(*RECORD_KEY, *keep, "raw", split_keep_inner(F.col("_line"), "\t").alias("_fields"))
     fields = F.col("_fields")
     typed = fielded.select(
         *RECORD_KEY,
+        *keep,
         "raw",
         F.size(fields).alias("_n_fields"),
         F.get(fields, 0).alias("ip"),
@@ -66,6 +68,7 @@ def parse_click_records(records: DataFrame, *, url_prefix: str = "class") -> Dat
     )
     parsed = typed.select(
         *RECORD_KEY,
+        *keep,
         "raw",
         "event_time",
         "ip",
@@ -284,6 +287,19 @@ def counter_lookup_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
     return lookup_counters(keys, "row_key", counters, "day_course", "click_count")
 
 
+def rejects_by_reason(rejects: DataFrame, records_time: str = "timestamp") -> DataFrame:
+    """Quarantined records per arrival day (record timestamp, UTC) and reason: (day, reason, records)."""
+    day = F.date_format(F.to_utc_timestamp(F.col(records_time), F.current_timezone()), "yyyyMMdd")
+    return rejects.groupBy(day.alias("day"), "reason").agg(F.count(F.lit(1)).alias("records"))
+
+
+def click_rejects_by_reason_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many click-log records were quarantined per arrival day and reason, each record once."""
+    parsed = parse_click_records(_records(spark, tables_dir), keep=["timestamp"])
+    rejected = parsed.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "timestamp", "reason")
+    return rejects_by_reason(once_per_record(rejected))
+
+
 # ---------------------------------------------------------------- DuckDB checks
 #
 # The statements below restate the click rules in DuckDB SQL over the stored
@@ -422,3 +438,12 @@ DECODE_BODY_SQL = f"""
 SELECT topic, "partition", "offset", trim({VALUE_TEXT_SQL}, {_EDGE_SQL}) AS text
 FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM access_messages)
 """
+
+#: Quarantined records per arrival day and reason.
+CLICK_REJECTS_BY_REASON_SQL = f"""
+SELECT strftime(r."timestamp", '%Y%m%d') AS day, p.reason, count(*) AS records
+FROM ({CLICK_PARSE_SQL}) p
+JOIN (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp" FROM access_messages) r
+  USING (topic, "partition", "offset")
+WHERE p.reason IS NOT NULL GROUP BY 1, 2
+"""

@@ -77,6 +77,10 @@ def test_replayed_records_count_once(spark):
         ("millis", C.time_to_millis_from_tables, C.TIME_TO_MILLIS_SQL),
         ("lookup", C.counter_lookup_from_tables, C.COUNTER_LOOKUP_SQL),
         ("backfill", C.clickstream_backfill_from_tables, C.DAILY_COURSE_CLICKS_SQL),
+        ("rejects-by-reason", C.click_rejects_by_reason_from_tables, C.CLICK_REJECTS_BY_REASON_SQL),
+        ("urls", C.course_id_from_url_from_tables, C.COURSE_ID_FROM_URL_SQL),
+        ("lines", C.message_value_from_tables, C.MESSAGE_VALUE_SQL),
+        ("bodies", C.decode_body_from_tables, C.DECODE_BODY_SQL),
     ],
 )
 def test_stored_tables_match_duckdb(spark, duck, tables_dir, name, query, sql):
