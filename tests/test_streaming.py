@@ -4,7 +4,6 @@ import datetime as dt
 import json
 import os
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logtide.operators.counters import BatchDeltaStore, lookup_counters
