@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def compute_once(df: DataFrame) -> DataFrame:
+def compute_once(df: DataFrame, passthrough=()) -> DataFrame:
     """Return ``df`` with its columns computed as one unit per row.
 
     A filter on a derived column is normally pushed below the projection that
@@ -14,5 +14,9 @@ def compute_once(df: DataFrame) -> DataFrame:
     stages each reference the one before several times, that copies the parse
     many times into the filter.  Passing the row through a one-element
     generator keeps later filters above it, so each expression runs once.
+    Columns in ``passthrough`` (input columns such as a record key) stay
+    outside the generator, so a partitioning on them is kept.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    kept = list(passthrough)
+    derived = [F.col(c) for c in df.columns if c not in kept]
+    return df.select(*kept, F.inline(F.array(F.struct(*derived))))

@@ -78,7 +78,7 @@ def parse_click_records(records: DataFrame, *, url_prefix: str = "class", keep=(
         "referer",
         reason.alias("reason"),
     )
-    return compute_once(parsed)
+    return compute_once(parsed, passthrough=[*RECORD_KEY, *keep])
 
 
 def clean_clicks(parsed: DataFrame) -> DataFrame:
@@ -180,11 +180,20 @@ def referred_clicks_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
     return once_per_record(referred_clicks(clean_clicks(parse_click_records(_records(spark, tables_dir)))))
 
 
+def daily_course_clicks_of(records: DataFrame) -> DataFrame:
+    """Clicks per event day and course of message records, each record once.
+
+    Over an archive bucketed by record key (see
+    :func:`logtide.sources.messages.archive_records`) the de-duplication needs
+    no shuffle; only the map-side combined counts are exchanged.
+    """
+    clicks = course_clicks(clean_clicks(parse_click_records(records)))
+    return count_course_clicks(once_per_record(clicks.select(*RECORD_KEY, "time", "course_id")))
+
+
 def daily_course_clicks_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per event day and course over the whole click log."""
-    clicks = course_clicks(clean_clicks(parse_click_records(_records(spark, tables_dir))))
-    keys = once_per_record(clicks.select(*RECORD_KEY, "time", "course_id"))
-    return count_course_clicks(keys)
+    return daily_course_clicks_of(_records(spark, tables_dir))
 
 
 def daily_search_clicks_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -98,7 +98,8 @@ def parse_app_records(records: DataFrame) -> DataFrame:
         .when(F.col("_is_object").isNull() | ~F.col("_is_object"), "json")
         .when(F.col("time_ms").isNull(), "time")
     )
-    return compute_once(typed.select(*RECORD_KEY, "raw", "user_id", "active_app", "time_ms", "items", reason.alias("reason")))
+    parsed = typed.select(*RECORD_KEY, "raw", "user_id", "active_app", "time_ms", "items", reason.alias("reason"))
+    return compute_once(parsed, passthrough=RECORD_KEY)
 
 
 def valid_messages(parsed: DataFrame) -> DataFrame:

@@ -82,6 +82,25 @@ def stream_record_files(spark: SparkSession, folder: str, max_files_per_trigger:
     return reader.parquet(folder)
 
 
+def archive_records(records: DataFrame, name: str, path: str, buckets: int) -> DataFrame:
+    """Store message records as a table bucketed by record key; returns it read back by name.
+
+    Copies of a record share (topic, partition, offset), so they fall in one
+    bucket: de-duplicating a bucketed archive needs no shuffle, and jobs over
+    it only shuffle their (map-side combined) aggregates.  Bucketing by the
+    whole key, not by topic partition alone, spreads a hot topic partition
+    over all buckets.
+    """
+    (
+        records.write.mode("overwrite")
+        .option("path", path)
+        .bucketBy(buckets, *RECORD_KEY)
+        .sortBy(*RECORD_KEY)
+        .saveAsTable(name)
+    )
+    return records.sparkSession.table(name)
+
+
 def once_per_record(records: DataFrame) -> DataFrame:
     """Keep one row per (topic, partition, offset).
 

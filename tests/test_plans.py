@@ -44,3 +44,20 @@ def test_click_scan_reads_only_needed_columns(spark, tables_dir):
 def test_cell_filters_reach_the_scan(spark, tables_dir):
     plan = _plan(cells.course_counter_scan_from_tables(spark, tables_dir))
     assert "PushedFilters: [IsNotNull(table_name)" in plan or "EqualTo(table_name,course_clickcount)" in plan
+
+
+def test_bucketed_archive_needs_no_dedupe_shuffle(spark, tables_dir, scratch):
+    from logtide.sources.messages import archive_records, read_record_files
+
+    records = read_record_files(spark, f"{tables_dir}/access_messages.parquet")
+    archive = archive_records(records, "clicks_archive", f"{scratch}/archive", 4)
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        on_archive = clickstream.daily_course_clicks_of(archive)
+        plain = clickstream.daily_course_clicks_of(records)
+        assert _plan(on_archive).count("Exchange hashpartitioning") == 1
+        assert _plan(plain).count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    assert sorted(map(tuple, on_archive.collect())) == sorted(map(tuple, plain.collect()))
