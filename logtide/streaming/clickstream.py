@@ -10,7 +10,7 @@ no watermark on event time).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,11 +104,12 @@ def click_counter_handler(stores: ClickCounterStores, *, url_prefix: str = "clas
             .persist()
         )
         try:
-            n = parsed.count()
+            # The record count is observed while the rejects are written: no extra pass.
+            counted = Observation(f"click_records_{batch_id}")
+            stores.rejects.write(rejected_records(parsed.observe(counted, F.count(F.lit(1)).alias("n"))), batch_id)
+            n = int(counted.get["n"])
             report(f"batch {batch_id}: {n} records")
-            spark = batch.sparkSession
-            stores.stats.write(spark.createDataFrame([(n,)], BATCH_STATS), batch_id)
-            stores.rejects.write(rejected_records(parsed), batch_id)
+            stores.stats.write(batch.sparkSession.createDataFrame([(n,)], BATCH_STATS), batch_id)
             course, search = daily_counters(click_keys(parsed))
             stores.course.write(course.select("day", "course_id", "click_count"), batch_id)
             stores.search.write(search.select("day", "host", "course_id", "click_count"), batch_id)

@@ -10,7 +10,7 @@ publishes once more when it ends.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,8 +118,10 @@ def app_counter_handler(stores: AppCounterStores, *, publish_every: int = 10, zo
             .persist()
         )
         try:
-            stores.rejects.write(rejected_messages(parsed), batch_id)
-            n_records = parsed.count()
+            # The record count is observed while the rejects are written: no extra pass.
+            counted = Observation(f"app_records_{batch_id}")
+            stores.rejects.write(rejected_messages(parsed.observe(counted, F.count(F.lit(1)).alias("n"))), batch_id)
+            n_records = int(counted.get["n"])
             rows = metric_rows(flatten_items(valid_messages(parsed)), zone)
             stores.deltas.write(sum_metrics(rows), batch_id)
             ordinal = stores.non_empty_before(batch_id) + (1 if n_records else 0)

@@ -90,7 +90,8 @@ def test_click_stream_equals_batch_across_restart_and_replay(spark, scratch):
     batch = C.count_course_clicks(clicks.select("topic", "partition", "offset", "time", "course_id"))
     assert sorted(map(tuple, stores.course_table().collect())) == sorted(map(tuple, batch.collect()))
     assert stores.rejected().count() == 1
-    assert stores.record_counts().count() >= 2
+    counts = stores.record_counts().collect()
+    assert len(counts) >= 2 and sum(r["record_count"] for r in counts) == 61
 
 
 def test_replayed_batch_replaces_its_delta(spark, scratch):
