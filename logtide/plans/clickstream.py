@@ -309,6 +309,20 @@ def click_rejects_by_reason_from_tables(spark: SparkSession, tables_dir: str) ->
     return rejects_by_reason(once_per_record(rejected))
 
 
+def count_status_clicks(clicks: DataFrame) -> DataFrame:
+    """Course clicks per (day, course_id, status class): the class is the hundreds digit as ``2xx`` etc."""
+    status_class = F.concat((F.col("status_code") / 100).cast("int").cast("string"), F.lit("xx"))
+    return clicks.groupBy(click_day().alias("day"), "course_id", status_class.alias("status_class")).agg(
+        F.count(F.lit(1)).alias("click_count")
+    )
+
+
+def course_status_clicks_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily course clicks split by HTTP status class, since course counts include errors."""
+    clicks = course_clicks(clean_clicks(parse_click_records(_records(spark, tables_dir))))
+    return count_status_clicks(once_per_record(clicks.select(*RECORD_KEY, "time", "course_id", "status_code")))
+
+
 # ---------------------------------------------------------------- DuckDB checks
 #
 # The statements below restate the click rules in DuckDB SQL over the stored
@@ -456,3 +470,10 @@ JOIN (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "off
   USING (topic, "partition", "offset")
 WHERE p.reason IS NOT NULL GROUP BY 1, 2
 """
+
+#: Course clicks per day, course and status class (status truncated toward zero to hundreds).
+COURSE_STATUS_CLICKS_SQL = f"""
+SELECT substr(time, 1, 8) AS day, course_id, CAST(CAST(trunc(status_code / 100) AS INTEGER) AS VARCHAR) || 'xx' AS status_class,
+  count(*) AS click_count
+FROM ({COURSE_CLICKS_SQL}) GROUP BY 1, 2, 3
+"""

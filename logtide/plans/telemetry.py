@@ -325,6 +325,18 @@ def merge_app_totals(spark: SparkSession, json_root: str, stored_path: str, out_
     return table.read()
 
 
+def realtime_traffic(rows: DataFrame) -> DataFrame:
+    """Per-second traffic per package: (second_package, flow, active_time) summed over items."""
+    return rows.groupBy("second_package").agg(
+        F.sum("flow").cast("bigint").alias("flow"), F.sum("active_time").cast("bigint").alias("active_time")
+    )
+
+
+def app_realtime_traffic_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic and active items per second and package over all telemetry messages."""
+    return realtime_traffic(app_realtime_rows_from_tables(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- DuckDB checks
 #
 # The statements below restate the telemetry rules in DuckDB SQL over the
@@ -431,3 +443,9 @@ def infer_message_schema(records: DataFrame) -> DataFrame:
 def app_message_schema_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The inferred JSON schema of all telemetry messages."""
     return infer_message_schema(read_record_files(spark, table_path(tables_dir, "app_messages")))
+
+#: Per-second traffic per package.
+APP_REALTIME_TRAFFIC_SQL = f"""
+SELECT second_package, CAST(sum(flow) AS BIGINT) AS flow, CAST(sum(active_time) AS BIGINT) AS active_time
+FROM ({APP_REALTIME_ROWS_SQL}) GROUP BY second_package
+"""

@@ -81,6 +81,7 @@ def test_replayed_records_count_once(spark):
         ("urls", C.course_id_from_url_from_tables, C.COURSE_ID_FROM_URL_SQL),
         ("lines", C.message_value_from_tables, C.MESSAGE_VALUE_SQL),
         ("bodies", C.decode_body_from_tables, C.DECODE_BODY_SQL),
+        ("status", C.course_status_clicks_from_tables, C.COURSE_STATUS_CLICKS_SQL),
     ],
 )
 def test_stored_tables_match_duckdb(spark, duck, tables_dir, name, query, sql):

@@ -82,6 +82,7 @@ def test_merging_two_halves_equals_merging_all(spark, tables_dir):
         (TM.keyed_table_scan_from_tables, TM.KEYED_TABLE_SCAN_SQL),
         (TM.keyed_upsert_sink_from_tables, TM.KEYED_UPSERT_SQL),
         (TM.table_overwrite_sink_from_tables, TM.APP_COUNTERS_SQL),
+        (TM.app_realtime_traffic_from_tables, TM.APP_REALTIME_TRAFFIC_SQL),
     ],
 )
 def test_stored_tables_match_duckdb(spark, duck, tables_dir, query, sql):
