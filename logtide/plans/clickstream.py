@@ -323,6 +323,13 @@ def course_status_clicks_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return count_status_clicks(once_per_record(clicks.select(*RECORD_KEY, "time", "course_id", "status_code")))
 
 
+def click_hourly_profile_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course clicks per course and hour of day (00–23, event time) over the whole log."""
+    clicks = course_clicks(clean_clicks(parse_click_records(_records(spark, tables_dir))))
+    keys = once_per_record(clicks.select(*RECORD_KEY, "time", "course_id"))
+    return keys.groupBy("course_id", F.substring("time", 9, 2).alias("hour")).agg(F.count(F.lit(1)).alias("click_count"))
+
+
 # ---------------------------------------------------------------- DuckDB checks
 #
 # The statements below restate the click rules in DuckDB SQL over the stored
@@ -477,3 +484,8 @@ SELECT substr(time, 1, 8) AS day, course_id, CAST(CAST(trunc(status_code / 100)
   count(*) AS click_count
 FROM ({COURSE_CLICKS_SQL}) GROUP BY 1, 2, 3
 """
+
+#: Course clicks per course and hour of day.
+CLICK_HOURLY_PROFILE_SQL = f"""
+SELECT course_id, substr(time, 9, 2) AS hour, count(*) AS click_count FROM ({COURSE_CLICKS_SQL}) GROUP BY 1, 2
+"""

@@ -145,5 +145,11 @@ def run_click_counters(
         f"{job_dir}/checkpoint",
         trigger,
     )
+    if compact_every and (trigger.get("availableNow") or trigger.get("once")):
+        # A bounded run ends with a snapshot, so readers of the counters read one table.
+        last_batch = stores.stats.deltas().agg(F.max("batch_id")).first()[0]
+        if last_batch is not None and last_batch >= 0:
+            stores.course.compact(int(last_batch))
+            stores.search.compact(int(last_batch))
     return stores
 

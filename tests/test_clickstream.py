@@ -82,6 +82,7 @@ def test_replayed_records_count_once(spark):
         ("lines", C.message_value_from_tables, C.MESSAGE_VALUE_SQL),
         ("bodies", C.decode_body_from_tables, C.DECODE_BODY_SQL),
         ("status", C.course_status_clicks_from_tables, C.COURSE_STATUS_CLICKS_SQL),
+        ("hourly", C.click_hourly_profile_from_tables, C.CLICK_HOURLY_PROFILE_SQL),
     ],
 )
 def test_stored_tables_match_duckdb(spark, duck, tables_dir, name, query, sql):
