@@ -10,7 +10,7 @@ their own day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtide.functions.clicks import course_id_from_url, referer_host
@@ -330,6 +330,24 @@ def click_hourly_profile_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return keys.groupBy("course_id", F.substring("time", 9, 2).alias("hour")).agg(F.count(F.lit(1)).alias("click_count"))
 
 
+def top_referer_hosts(search_counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` referring hosts with most course clicks per day: (day, rank, host, click_count).
+
+    Counts are first summed per (day, host), so the ranking window holds one
+    row per host of a day, however many clicks a hot host brings.  Ties go to
+    the host that sorts first.
+    """
+    per_host = search_counts.groupBy("day", "host").agg(F.sum("click_count").cast("bigint").alias("click_count"))
+    order = Window.partitionBy("day").orderBy(F.col("click_count").desc(), F.col("host"))
+    ranked = per_host.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("day", F.col("rank").cast("int").alias("rank"), "host", "click_count")
+
+
+def referer_host_ranking_from_tables(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Top referring hosts per event day by course clicks."""
+    return top_referer_hosts(daily_search_clicks_from_tables(spark, tables_dir), k)
+
+
 # ---------------------------------------------------------------- DuckDB checks
 #
 # The statements below restate the click rules in DuckDB SQL over the stored
@@ -489,3 +507,10 @@ FROM ({COURSE_CLICKS_SQL}) GROUP BY 1, 2, 3
 CLICK_HOURLY_PROFILE_SQL = f"""
 SELECT course_id, substr(time, 9, 2) AS hour, count(*) AS click_count FROM ({COURSE_CLICKS_SQL}) GROUP BY 1, 2
 """
+
+#: Top 10 referring hosts per day by course clicks, ties to the first host in order.
+REFERER_HOST_RANKING_SQL = f"""
+WITH h AS (SELECT day, host, CAST(sum(click_count) AS BIGINT) AS click_count FROM ({DAILY_SEARCH_CLICKS_SQL}) GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY click_count DESC, host) AS rank FROM h)
+SELECT day, CAST(rank AS INTEGER) AS rank, host, click_count FROM r WHERE rank <= 10
+"""

@@ -83,6 +83,7 @@ def test_replayed_records_count_once(spark):
         ("bodies", C.decode_body_from_tables, C.DECODE_BODY_SQL),
         ("status", C.course_status_clicks_from_tables, C.COURSE_STATUS_CLICKS_SQL),
         ("hourly", C.click_hourly_profile_from_tables, C.CLICK_HOURLY_PROFILE_SQL),
+        ("ranking", C.referer_host_ranking_from_tables, C.REFERER_HOST_RANKING_SQL),
     ],
 )
 def test_stored_tables_match_duckdb(spark, duck, tables_dir, name, query, sql):
