@@ -63,7 +63,9 @@ class VersionedTable:
         """Write ``df`` as the next version, then record it; returns the new version number."""
         current = self.current_version()
         version = 1 if current is None else current + 1
-        df.write.mode("errorifexists").parquet(self.path_of(version))
+        # A folder left by a failed attempt at this version was never committed
+        # (readers never see it), so the retry overwrites it.
+        df.write.mode("overwrite").parquet(self.path_of(version))
         self.spark.createDataFrame([(version,)], "version BIGINT").coalesce(1).write.mode("append").json(f"{self.root}/_commits")
         return version
 

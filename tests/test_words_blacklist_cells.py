@@ -77,3 +77,18 @@ def test_normalize_renders_compact_json(spark):
 )
 def test_stored_tables_match_duckdb(spark, duck, tables_dir, query, sql):
     assert_same_rows(query(spark, tables_dir), duck, sql)
+
+
+def test_versioned_table_keeps_old_version_and_retries(spark, scratch):
+    from logtide.operators.tables import VersionedTable
+
+    base = f"{scratch}/base"
+    spark.createDataFrame([("a", 1)], "key string, n long").write.parquet(base)
+    table = VersionedTable(spark, f"{scratch}/t", base_path=base)
+    assert table.current_version() == 0
+    # a failed attempt left an uncommitted folder for version 1
+    spark.createDataFrame([("junk", 0)], "key string, n long").write.parquet(table.path_of(1))
+    assert [tuple(r) for r in table.read().collect()] == [("a", 1)]
+    assert table.write(spark.createDataFrame([("b", 2)], "key string, n long")) == 1
+    assert [tuple(r) for r in table.read().collect()] == [("b", 2)]
+    assert [tuple(r) for r in spark.read.parquet(base).collect()] == [("a", 1)]
