@@ -94,7 +94,11 @@ class ClickCounterStores:
 
 
 def click_counter_handler(stores: ClickCounterStores, *, url_prefix: str = "class", compact_every: int = 50, report=print):
-    """The per-batch work of the click-counter job; counters are compacted every ``compact_every`` batches."""
+    """The per-batch work of the click-counter job.
+
+    Counters are compacted every ``compact_every`` batches, so a reader sums
+    one snapshot and at most that many newer deltas.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Cache only what the outputs need; raw bytes are kept for rejects alone.
@@ -145,11 +149,5 @@ def run_click_counters(
         f"{job_dir}/checkpoint",
         trigger,
     )
-    if compact_every and (trigger.get("availableNow") or trigger.get("once")):
-        # A bounded run ends with a snapshot, so readers of the counters read one table.
-        last_batch = stores.stats.deltas().agg(F.max("batch_id")).first()[0]
-        if last_batch is not None and last_batch >= 0:
-            stores.course.compact(int(last_batch))
-            stores.search.compact(int(last_batch))
     return stores
 
