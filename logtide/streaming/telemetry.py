@@ -110,6 +110,11 @@ class AppCounterStores:
 def app_counter_handler(stores: AppCounterStores, *, publish_every: int = 10, zone: str = "UTC", report=print):
     """Per-batch work: parse, count, store the delta, publish on the cadence."""
 
+    # Within one run batch ids arrive in order, so the running count of
+    # non-empty batches is carried here; the stored log is read only on the
+    # first batch after a (re)start or when ids do not follow on.
+    last = {"batch_id": None, "non_empty": None}
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Cache only what the outputs need; raw bytes are kept for rejects alone.
         parsed = (
@@ -124,9 +129,14 @@ def app_counter_handler(stores: AppCounterStores, *, publish_every: int = 10, zo
             n_records = int(counted.get["n"])
             rows = metric_rows(flatten_items(valid_messages(parsed)), zone)
             stores.deltas.write(sum_metrics(rows), batch_id)
-            ordinal = stores.non_empty_before(batch_id) + (1 if n_records else 0)
+            if last["batch_id"] is not None and last["batch_id"] == batch_id - 1:
+                before = last["non_empty"]
+            else:
+                before = stores.non_empty_before(batch_id)
+            ordinal = before + (1 if n_records else 0)
             log_row = batch.sparkSession.createDataFrame([(int(n_records), ordinal)], BATCH_LOG)
             stores.batch_log.write(log_row, batch_id)
+            last.update(batch_id=batch_id, non_empty=ordinal)
             if n_records == 0:
                 return
             if ordinal % publish_every == 1 or publish_every == 1:

@@ -109,6 +109,9 @@ def test_publish_cadence_counts_non_empty_batches(spark, scratch):
     handle = app_counter_handler(stores, publish_every=10, report=lambda _: None)
     ms = 1709294400000
     for b in range(21):
+        if b == 6:
+            # a restart: a fresh handler must continue the count from the stored log
+            handle = app_counter_handler(stores, publish_every=10, report=lambda _: None)
         value = json.dumps({"userId": 1, "time": ms, "data": [{"isNewUser": 0, "package_id": "p", "flows": 1}]})
         batch = spark.createDataFrame([(None, bytearray(value.encode()), "app-events", 0, b, T0, 0)], MESSAGE_RECORD)
         handle(batch, b)
