@@ -294,8 +294,8 @@ def table_overwrite_sink_from_tables(spark: SparkSession, tables_dir: str, name:
 def parse_app_json_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Parse telemetry JSON text lines (one message per line) like message records.
 
-    Each line gets a record key of its file path, 0 and its line number, so
-    the rest of the plan is the same as for topic records.
+    Each line gets a record key of its file path, 0 and its line key
+    (``line_no``), so the rest of the plan is the same as for topic records.
     """
     records = lines.select(
         F.col("file_name").alias("topic"),
@@ -315,9 +315,14 @@ def merge_app_totals(spark: SparkSession, json_root: str, stored_path: str, out_
     Unparsable messages are set aside.  Returns the written table.
     """
     from logtide.operators.tables import VersionedTable, scan_mapped
-    from logtide.sources.files import read_text_lines
 
-    parsed = parse_app_json_lines(read_text_lines(spark, json_root, keep_byte_order_mark=False))
+    # One scan: each line is keyed by its file and a row id, unique per line.
+    lines = (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(json_root)
+        .select(F.col("_metadata.file_path").alias("file_name"), F.monotonically_increasing_id().alias("line_no"), "value")
+    )
+    parsed = parse_app_json_lines(lines)
     new = daily_app_metrics_of(flatten_items(valid_messages(parsed)))
     table = VersionedTable(spark, out_root, base_path=stored_path)
     old = mapped_counters(scan_mapped(table.read(), APP_TOTALS_MAPPING))
