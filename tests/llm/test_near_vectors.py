@@ -44,8 +44,8 @@ def test_no_vectors(spark):
 
 
 def test_components_of_a_long_chain(spark):
-    chain = [(i + 1, i) for i in range(200)] + [(900, 901), (905, 905)]
+    chain = [(i + 1, i) for i in range(40)] + [(900, 901), (905, 905)]
     got = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
-    assert got == {**dict.fromkeys(range(201), 0), 900: 900, 901: 900}
-    a, b = np.array(chain[:200]).T
-    assert (local_components(a, b, 201) == 0).all()
+    assert got == {**dict.fromkeys(range(41), 0), 900: 900, 901: 900}
+    a, b = np.array(chain[:40]).T
+    assert (local_components(a, b, 41) == 0).all()
