@@ -127,7 +127,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     also starts earlier: in a document with a smaller id, or before it in the
     same one.  Strings never reach over the end of a document, overlaps count,
     and all are judged on the texts as given.  A null text is empty.  Rows
-    equal in id and text are treated alike; rows without an id come last.
+    equal in id and text are treated alike; rows without an id stay whole and
+    make no other row a repeat.
 
     1. Of equal texts only the first is searched; the others go whole.
     2. Every string of 100 bytes is anchored at one of its parts, and only the
@@ -138,7 +139,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     kind = docs.schema[id_col].dataType.simpleString()
     own = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
     prints = stored(own.select("id", F.xxhash64("text").alias("own"), F.octet_length("text").alias("size")), "text-prints")
-    first = prints.groupBy("own", "size").agg(F.min("id").alias("first"))
+    first = prints.groupBy("own", "size").agg(F.min("id").alias("first")).where("first IS NOT NULL")
 
     def to_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -174,11 +175,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             more = np.concatenate([[False], same]) | np.concatenate([same, [False]])
             yield pd.DataFrame({"key": key[more], "own": own[more], "at": at[more]})
 
-    found = own.select("text", F.xxhash64("text").alias("own")).mapInPandas(in_bulk, "key long, own long, at long")
+    found = own.where("id IS NOT NULL").select("text", F.xxhash64("text").alias("own")).mapInPandas(in_bulk, "key long, own long, at long")
     repeated = stored(found.repartition("key").mapInPandas(held_twice, "key long, own long, at long"), "repeated-anchors")
-    # The texts are shuffled once; both joins below read that exchange.
-    texts = own.repartition("id")
-    wanted = repeated.join(first.where("first IS NOT NULL"), "own").groupBy(F.col("first").alias("id"), "own").agg(F.collect_list(F.struct("key", "at")).alias("near"))
+    # The texts are shuffled once: both joins below are on the id alone and read the same exchange.
+    texts = own.where("id IS NOT NULL").repartition("id")
+    wanted = repeated.join(first, "own").groupBy(F.col("first").alias("id"), "own").agg(F.collect_list(F.struct("key", "at")).alias("near"))
 
     def to_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -193,6 +194,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         if not len(rows):
             return
         rows = rows.sort_values(["key", "id", "start"], ignore_index=True)
+        # What equals an earlier string as a whole needs no sorting, so a passage with many copies is sorted once.
+        copy = rows.duplicated(["key", "string"])
+        again = rows[copy]
+        yield pd.DataFrame({"id": again["id"], "start": again["start"], "end": again["start"] + again["string"].map(len).astype("int64")})
+        rows = rows[~copy].reset_index(drop=True)
         size = rows["string"].map(len).to_numpy()
         # Whole groups of one anchor, a bounded number of bytes at a time.
         group = np.flatnonzero(np.concatenate([[True], rows["key"].to_numpy()[1:] != rows["key"].to_numpy()[:-1], [True]]))
@@ -227,9 +233,13 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
         return pd.DataFrame({"spans": spans, "kept": kept})
 
-    copies = prints.join(first, ["own", "size"]).where(~F.col("id").eqNullSafe(F.col("first"))).select("id", "own", F.lit(True).alias("copy")).distinct()
-    marked = texts.withColumn("own", F.xxhash64("text")).join(copies, ["id", "own"], "left").join(runs, "id", "left")
-    result = marked.select("id", F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "runs", F.coalesce("copy", F.lit(False))).alias("cut"))
+    copies = prints.where("id IS NOT NULL").join(first, ["own", "size"]).where("id <> first").groupBy("id").agg(F.collect_set("own").alias("copies"))
+    marked = texts.join(runs.join(copies, "id", "full"), "id", "left")
+    copy = F.coalesce(F.array_contains("copies", F.xxhash64("text")), F.lit(False))
+    size = F.octet_length("text").cast("long").alias("n_bytes")
+    result = marked.select("id", size, cut("text", "runs", copy).alias("cut"))
+    whole = F.struct(F.array().cast("array<struct<start: long, end: long>>").alias("spans"), F.encode("text", "UTF-8").alias("kept"))
+    result = result.union(own.where("id IS NULL").select("id", size, whole))
     return result.select(F.col("id").alias(id_col), "n_bytes", "cut.spans", "cut.kept")
 
 

@@ -20,6 +20,8 @@ PERCENT = 75
 COUNTERS, PARTS = 1 << 20, 64
 #: Bytes of text that are hashed at once, shingle columns multiplied at once, documents of a group compared at once.
 PIECE, COLUMNS, BLOCK = 1 << 21, 4096, 256
+#: Comparisons of whole groups with one member each, before what is still apart is compared in pairs.
+ROUNDS = 4
 FACTOR = 0x9E3779B97F4A7C15
 SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 BYTE_CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
@@ -30,6 +32,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def least_shared(n):
+    """How many of their rarest shingles two near sets must share, the smaller set having ``n``."""
+    return 1 + n // 16
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of each word of ``text``, cut at ASCII white space and hashed a piece at a time."""
     found, start = [], 0
@@ -110,14 +117,14 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
     the smallest id reachable over links.
 
     1. Equal sets are one set from here on, so copies cost nothing.
-    2. Two near sets must share one of the rarest quarter of their shingles;
-       only that quarter is shuffled.  Which are rare is read from counters
+    2. Two near sets must share some of the rarest third of their shingles;
+       only that third is shuffled, and pairs that share too few are dropped.  Which are rare is read from counters
        over all texts, of fixed size; they set the order only, so a wrong
        guess costs time and loses nothing.
-    3. Of the sets that share such a shingle, all are first compared with one
-       of them, which joins most groups of near copies at once.  Then those
-       still in different components are compared, unless their sizes alone
-       rule it out.  Overlaps come from products of blocks of the incidence
+    3. Of the sets that share such a shingle, all are compared with one of
+       them, a few times over, which joins most of a group of near copies.
+       Then those still in different components are compared in pairs, unless
+       their sizes alone rule it out.  Overlaps come from products of blocks of the incidence
        matrix; only links leave a block.
     """
     own = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
@@ -154,7 +161,7 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 done.add(own)
                 # The order: how common, then the hash itself.
                 order = (level[shingles >> np.uint64(44)] << np.uint64(58)) | (shingles >> np.uint64(6))
-                most = n - -(-PERCENT * n // 100) + 1
+                most = n - -(-PERCENT * n // 100) + least_shared(n)
                 keys.append(np.partition(order, most - 1)[:most])
                 sizes.append(n)
                 prints.append(own)
@@ -181,9 +188,12 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def to_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"own": batch["own"], "block": batch["block"], "shingles": [s.tobytes() for s in shingle_sets(batch["text"].tolist())]})
+            found = list(shingle_sets(batch["text"].tolist()))
+            # An id may have other rows with other texts.
+            right = [len(s) > 0 and fingerprint(s) == own for s, own in zip(found, batch["own"], strict=True)]
+            yield pd.DataFrame({"own": batch["own"], "block": batch["block"], "shingles": [s.tobytes() for s in found]})[right]
 
-    sets = stored(own.join(wanted, "id").select("own", "block", "text").mapInPandas(to_sets, "own long, block long, shingles binary").dropDuplicates(["own"]), "shingle-sets")
+    sets = stored(own.join(wanted, "id").select("own", "block", "text").mapInPandas(to_sets, "own long, block long, shingles binary"), "shingle-sets")
     place = sets.select("own", "block")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -207,19 +217,29 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return stored(held.union(asked).repartition("pair").mapInPandas(compare, "a long, b long"), name)
 
     fits = F.least("n", "m") * 100 >= F.greatest("n", "m") * PERCENT
-    hubs = shared.groupBy("key").agg(F.min(F.struct(F.xxhash64("own").alias("h"), "own", F.col("n").alias("m"))).alias("hub")).select("key", F.col("hub.own").alias("a"), "hub.m")
-    stars = shared.join(hubs, "key").where(fits & (F.col("own") != F.col("a"))).select(F.least("a", "own").alias("a"), F.greatest("a", "own").alias("b")).distinct()
-    found = links(stars, "star-links")
-    label = connected_components(found).withColumnRenamed("id", "own")
-    marked = stored(shared.join(label, "own", "left").withColumn("component", F.coalesce("component", "own")), "marked-shingles")
-    open_ = marked.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    left = marked.join(open_, "key")
-    right = left.select("key", F.col("own").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    rest = left.join(right, "key").where((F.col("own") < F.col("b")) & (F.col("component") != F.col("other")) & fits).select(F.col("own").alias("a"), "b").distinct()
-    rest = rest.join(found, ["a", "b"], "left_anti").join(stars, ["a", "b"], "left_anti")
-    classes = connected_components(found.union(links(rest, "other-links"))).withColumnRenamed("id", "own")
+    found, label = None, None
+    for turn in range(ROUNDS + 1):
+        own_label = F.col("own") if label is None else F.coalesce("component", "own")
+        marked = (shared if label is None else shared.join(label, "own", "left")).withColumn("component", own_label)
+        open_ = marked.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
+        apart = stored(marked.join(open_, "key"), "shingles-apart")
+        if turn and apart.isEmpty():
+            break
+        other = apart.select("key", F.col("own").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
+        if turn < ROUNDS:
+            hub = F.min(F.struct(F.xxhash64(F.lit(turn), "b").alias("h"), "b", "m", "other"))
+            other = other.groupBy("key").agg(hub.alias("hub")).select("key", "hub.b", "hub.m", "hub.other")
+        pairs = apart.join(other, "key").where((F.col("component") != F.col("other")) & (F.col("own") != F.col("b")) & fits)
+        if turn == ROUNDS:
+            pairs = pairs.where(F.col("own") < F.col("b"))
+        # In the last turn this counts all rare shingles that a pair shares; a near pair passed over before is found there.
+        pairs = pairs.groupBy(F.least("own", "b").alias("a"), F.greatest("own", "b").alias("b")).agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("n", "m")).alias("n"))
+        pairs = pairs.where(F.col("shared") >= 1 + F.floor(F.col("n") / 16)).select("a", "b")
+        new = links(pairs, "shingle-links")
+        found = new if found is None else found.union(new)
+        label = connected_components(found).withColumnRenamed("id", "own")
     # From sets back to ids: the smallest id of each component.
-    joined = texts.where("n > 0").join(classes, "own", "left").withColumn("component", F.coalesce("component", "own"))
+    joined = texts.where("n > 0").join(label, "own", "left").withColumn("component", F.coalesce("component", "own"))
     smallest = joined.groupBy("component").agg(F.min("id").alias("component_id"))
     alone = texts.where("n = 0").select("id", "n", F.col("id").alias("component_id"))
     return joined.join(smallest, "component").select("id", "n", "component_id").union(alone).select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id")
