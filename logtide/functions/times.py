@@ -16,12 +16,15 @@ EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 
+#: Epoch milliseconds that a timestamp can hold (some 292,000 years either way), less a day for zone shifts.
+TIMESTAMP_MILLIS = (-9_223_371_950_454_775, 9_223_371_950_454_775)
+#: Epoch milliseconds of the years 1 to 9999, which have four digits (less a day at each end).
+FOUR_DIGIT_MILLIS = (-62_135_510_400_000, 253_402_214_399_999)
+
+
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
-#: Largest magnitude of epoch milliseconds that converts to a calendar time (year 9999).
-MAX_EPOCH_MILLIS = 253_402_300_799_999
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -50,10 +53,22 @@ def local_to_epoch_millis(wall_clock, zone: str = "UTC") -> Column:
     return F.timestamp_diff("MILLISECOND", _epoch(), utc)
 
 
+def has_calendar_time(millis) -> Column:
+    """Whether epoch milliseconds lie in the range of timestamps; every other BIGINT has no day."""
+    return _col(millis).between(*TIMESTAMP_MILLIS)
+
+
+def _digits(millis, zone: str, pattern: str, *parts) -> Column:
+    """The local time as digits; a year beyond 9999 or before 1 keeps all its digits and its sign."""
+    ms, local = _col(millis), epoch_millis_to_local(millis, zone)
+    far = F.format_string("%04d" + "%02d" * len(parts), F.year(local), *[part(local) for part in parts])
+    return F.when(ms.between(*FOUR_DIGIT_MILLIS), F.date_format(local, pattern)).when(local.isNotNull(), far)
+
+
 def epoch_millis_to_local(millis, zone: str = "UTC") -> Column:
-    """``TIMESTAMP_NTZ`` wall-clock time in ``zone`` of epoch milliseconds; null beyond year 9999."""
+    """``TIMESTAMP_NTZ`` wall-clock time in ``zone`` of epoch milliseconds; null where no timestamp can hold it."""
     ms = _col(millis)
-    utc = F.when(F.abs(ms) <= MAX_EPOCH_MILLIS, F.timestamp_add("MILLISECOND", ms, _epoch()))
+    utc = F.when(has_calendar_time(ms), F.timestamp_add("MILLISECOND", ms, _epoch()))
     return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
@@ -69,9 +84,9 @@ def time_to_compact(text) -> Column:
 
 def millis_to_day(millis, zone: str = "UTC") -> Column:
     """Epoch milliseconds to the ``yyyyMMdd`` day in ``zone``."""
-    return F.date_format(epoch_millis_to_local(millis, zone), "yyyyMMdd")
+    return _digits(millis, zone, "yyyyMMdd", F.month, F.day)
 
 
 def millis_to_second(millis, zone: str = "UTC") -> Column:
     """Epoch milliseconds to ``yyyyMMddHHmmss`` in ``zone``."""
-    return F.date_format(epoch_millis_to_local(millis, zone), "yyyyMMddHHmmss")
+    return _digits(millis, zone, "yyyyMMddHHmmss", F.month, F.day, F.hour, F.minute, F.second)

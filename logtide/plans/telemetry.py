@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.numbers import strict_long
 from logtide.functions.text import decode_utf8
-from logtide.functions.times import millis_to_day, millis_to_second
+from logtide.functions.times import has_calendar_time, millis_to_day, millis_to_second
 from logtide.operators.evaluate import compute_once
 from logtide.plans.clickstream import VALUE_TEXT_SQL
 from logtide.schemas import APP_MEASURES, RECORD_KEY
@@ -28,6 +28,8 @@ from logtide.sources.messages import once_per_record, read_record_files
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
+#: What the parser must find after a message; no message contains it.
+JSON_END = "end-of-message-5f0c1d7e"
 #: JSON field names of a message and of one usage item.
 MESSAGE_FIELDS = {"user_id": "userId", "active_app": "ActiveApp", "time_ms": "time", "items": "data"}
 ITEM_FIELDS = {
@@ -39,6 +41,16 @@ ITEM_FIELDS = {
 }
 
 
+def _whole_json(text: Column) -> Column:
+    """The one JSON value that ``text`` consists of, or null.
+
+    The parser stops after the first value.  Put into an array before a known
+    last element, a value with anything after it no longer gives that array.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{JSON_END}"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == JSON_END, F.try_variant_get(both, "$[0]", "variant"))
+
+
 def _field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$['{name}']", "variant")
 
@@ -65,7 +77,7 @@ def parse_app_records(records: DataFrame) -> DataFrame:
 
     Each stage names its result, so every value is parsed once per row.
     """
-    staged = records.select(*RECORD_KEY, F.col("value").alias("raw"), F.try_parse_json(decode_utf8("value")).alias("_json"))
+    staged = records.select(*RECORD_KEY, F.col("value").alias("raw"), _whole_json(decode_utf8("value")).alias("_json"))
     v = F.col("_json")
     staged = staged.select(
         *RECORD_KEY,
@@ -119,9 +131,19 @@ def flatten_items(messages: DataFrame) -> DataFrame:
     ).select(*RECORD_KEY, "item_index", "user_id", "time_ms", "active_app", "item.*")
 
 
+def _countable() -> Column:
+    """Items that have a package and a day."""
+    return F.col("package_id").isNotNull() & has_calendar_time("time_ms")
+
+
+def items_without_day(items: DataFrame) -> DataFrame:
+    """Items whose time no calendar day can be given for; the counters leave them out. ``reason`` says why."""
+    return items.where(~has_calendar_time("time_ms")).withColumn("reason", F.lit("time out of range"))
+
+
 def metric_rows(items: DataFrame, zone: str = "UTC") -> DataFrame:
     """Each item (with a package) as a daily counter increment keyed ``yyyyMMdd_<package_id>``."""
-    return items.where(F.col("package_id").isNotNull()).select(
+    return items.where(_countable()).select(
         *RECORD_KEY,
         "item_index",
         F.concat(millis_to_day("time_ms", zone), F.lit("_"), F.col("package_id")).alias("key"),
@@ -134,7 +156,7 @@ def metric_rows(items: DataFrame, zone: str = "UTC") -> DataFrame:
 
 def realtime_rows(items: DataFrame, zone: str = "UTC") -> DataFrame:
     """Each item (with a package) as a per-second traffic row, not aggregated."""
-    return items.where(F.col("package_id").isNotNull()).select(
+    return items.where(_countable()).select(
         *RECORD_KEY,
         "item_index",
         F.concat(millis_to_second("time_ms", zone), F.lit("_"), F.col("package_id")).alias("second_package"),
@@ -150,7 +172,7 @@ def sum_metrics(rows: DataFrame, keys=("key",)) -> DataFrame:
 
 def daily_metrics(items: DataFrame, zone: str = "UTC") -> DataFrame:
     """Daily counters per package: (day, package_id, key, period, new_user, online, flow)."""
-    rows = items.where(F.col("package_id").isNotNull()).select(
+    rows = items.where(_countable()).select(
         millis_to_day("time_ms", zone).alias("day"),
         "package_id",
         F.coalesce("is_new_user", F.lit(0)).alias("new_user"),

@@ -61,10 +61,25 @@ def test_jdbc_replay_replaces_its_rows(spark, scratch):
     from logtide.operators.jdbc import append_batch
 
     rows = spark.createDataFrame([(0, T0, "it's", 2), (0, T0, "Zoë", 1)], "batch_id long, batch_start timestamp, word string, wordcount long")
-    append_batch(rows, 0, url, "wordcount", create_table_columns="word VARCHAR(200)")
-    append_batch(rows, 0, url, "wordcount", create_table_columns="word VARCHAR(200)")
+    for writer in ("one", "one", "other", "one"):
+        append_batch(rows, 0, writer, url, "wordcount")
     back = spark.read.jdbc(url, "wordcount").collect()
-    assert sorted((r["word"], r["wordcount"]) for r in back) == [("Zoë", 1), ("it's", 2)]
+    assert sorted((r["writer_id"], r["word"], r["wordcount"]) for r in back) == [("one", "Zoë", 1), ("one", "it's", 2), ("other", "Zoë", 1), ("other", "it's", 2)]
+
+
+def test_delete_statement_quotes_as_the_database_does(spark):
+    from logtide.operators.jdbc import delete_statement
+
+    assert delete_statement(spark, "jdbc:mysql://host/db", "t", ["writer_id", "batch_id"]) == "DELETE FROM t WHERE `writer_id` = ? AND `batch_id` = ?"
+
+
+def test_two_jdbc_jobs_keep_their_rows(spark, scratch):
+    url, landing = f"jdbc:derby:{scratch}/db;create=true", f"{scratch}/in"
+    long_word = "x" * 33_000
+    _land(spark, [(f"a b a {long_word}", T0)], landing)
+    results = [W.run_jdbc_word_counts(landed_rows(spark, landing, LINES), f"{scratch}/{job}", AVAILABLE_NOW, url) for job in ("one", "two")]
+    for result in results:
+        assert {r["word"]: r["wordcount"] for r in result.collect()} == {"a": 2, "b": 1, long_word: 1}
 
 
 def _click_records(spark, n_days=3):
