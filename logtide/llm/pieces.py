@@ -57,7 +57,7 @@ class PieceModel:
         keys = np.array([np.add.reduce((c + np.uint64(1)) * BASE ** np.arange(len(c) - 1, -1, -1, dtype=np.uint64)) for c in codes], np.uint64)
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], np.array(self.made)[order]
-        self.pairs_known, self.pairs_fit = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.pairs: dict[int, bool] = {}
 
     def _learn_merges(self, normal: list[int]) -> None:
         """Find which two pieces each piece is merged from; a piece that no merge reaches is never used."""
@@ -104,15 +104,12 @@ class PieceModel:
     def fit(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """Which of ``piece`` may follow ``before``; each new pair is judged once."""
         size = len(self.text)
-        pairs = before.astype(np.int64) * size + piece
-        found = find(self.pairs_known, self.pairs_fit, pairs)
-        if (new := np.unique(pairs[found == NONE])).size:
-            known = np.concatenate([self.pairs_known, new])
-            fits = np.concatenate([self.pairs_fit, [self.stay_apart(*divmod(int(p), size)) for p in new]]).astype(np.int64)
-            order = np.argsort(known)
-            self.pairs_known, self.pairs_fit = known[order], fits[order]
-            found = find(self.pairs_known, self.pairs_fit, pairs)
-        return found == 1
+        pairs, place = np.unique(before.astype(np.int64) * size + piece, return_inverse=True)
+        listed = pairs.tolist()
+        for pair in listed:
+            if pair not in self.pairs:
+                self.pairs[pair] = self.stay_apart(*divmod(pair, size))
+        return np.fromiter(map(self.pairs.__getitem__, listed), bool, len(listed))[place]
 
     def segment(self, words: list[str]) -> list[list[int]]:
         """Ids of words of equal length, all advanced one character at a time.
@@ -194,7 +191,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", ids_
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = piece_encoder(model)
         for texts in batches:
-            ids = [x for at in range(0, len(texts), 500) for x in encoder.encode(texts.iloc[at : at + 500].fillna("").tolist())]
+            ids = [x for at in range(0, len(texts), 2000) for x in encoder.encode(texts.iloc[at : at + 2000].fillna("").tolist())]
             yield pd.Series([None if text is None else x for text, x in zip(texts, ids, strict=True)], dtype=object)
 
     return docs.withColumn(ids_col, encode(text_col))
