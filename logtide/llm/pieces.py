@@ -19,9 +19,9 @@ from logtide.session import read_table
 SPACE = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Words whose ids one Python worker remembers; past this it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 #: Words of equal length that advance together.
-WORDS = 50_000
+WORDS = 20_000
 NONE, UNKNOWN = -1, -2
 
 
@@ -191,7 +191,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", ids_
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = piece_encoder(model)
         for texts in batches:
-            ids = [x for at in range(0, len(texts), 2000) for x in encoder.encode(texts.iloc[at : at + 2000].fillna("").tolist())]
+            ids = [x for at in range(0, len(texts), 500) for x in encoder.encode(texts.iloc[at : at + 500].fillna("").tolist())]
             yield pd.Series([None if text is None else x for text, x in zip(texts, ids, strict=True)], dtype=object)
 
     return docs.withColumn(ids_col, encode(text_col))
