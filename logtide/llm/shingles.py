@@ -20,8 +20,8 @@ PERCENT = 75
 COUNTERS, PARTS = 1 << 20, 64
 #: Bytes of text that are hashed at once, shingle columns multiplied at once, documents of a group compared at once.
 PIECE, COLUMNS, BLOCK = 1 << 21, 4096, 256
-#: Comparisons of whole groups with one member each, before what is still apart is compared in pairs.
-ROUNDS = 4
+#: Comparisons of whole groups with a few members each, before what is still apart is compared in pairs, and how many members.
+ROUNDS, HUBS = 3, 8
 FACTOR = 0x9E3779B97F4A7C15
 SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 BYTE_CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
@@ -37,6 +37,14 @@ def least_shared(n):
     return 1 + n // 16
 
 
+def may_be_smaller(n, at):
+    """Whether the shingle of rank ``at`` in a set of ``n`` can be among the rarest that it shares with a near set no smaller than itself.
+
+    Such sets share at least 3/7 of the sum of their sizes, so 6/7 of ``n``.
+    """
+    return 7 * (n - at + least_shared(n) - 1) >= 6 * n
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of each word of ``text``, cut at ASCII white space and hashed a piece at a time."""
     found, start = [], 0
@@ -121,8 +129,8 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
        only that third is shuffled, and pairs that share too few are dropped.  Which are rare is read from counters
        over all texts, of fixed size; they set the order only, so a wrong
        guess costs time and loses nothing.
-    3. Of the sets that share such a shingle, all are compared with one of
-       them, a few times over, which joins most of a group of near copies.
+    3. Of the sets that share such a shingle, all are compared with a few of
+       them, some times over, which joins most of a group of near copies.
        Then those still in different components are compared in pairs, unless
        their sizes alone rule it out.  Overlaps come from products of blocks of the incidence
        matrix; only links leave a block.
@@ -162,24 +170,27 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 # The order: how common, then the hash itself.
                 order = (level[shingles >> np.uint64(44)] << np.uint64(58)) | (shingles >> np.uint64(6))
                 most = n - -(-PERCENT * n // 100) + least_shared(n)
-                keys.append(np.partition(order, most - 1)[:most])
+                keys.append(np.sort(np.partition(order, most - 1)[:most]))
                 sizes.append(n)
                 prints.append(own)
             if keys:
                 counts = [len(k) for k in keys]
-                yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "own": np.repeat(prints, counts), "n": np.repeat(np.array(sizes, np.int32), counts)})
+                ranks = np.concatenate([np.arange(c, dtype=np.int32) for c in counts])
+                yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "own": np.repeat(prints, counts), "n": np.repeat(np.array(sizes, np.int32), counts), "at": ranks})
 
     def held_twice(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([*batches, pd.DataFrame({"key": [], "own": [], "n": []}, dtype=np.int64)])
+        rows = pd.concat([*batches, pd.DataFrame({"key": [], "own": [], "n": [], "at": []}, dtype=np.int64)])
         order = np.lexsort((rows["own"], rows["key"]))
-        key, own, n = (rows[c].to_numpy()[order] for c in ("key", "own", "n"))
+        key, own, n, at = (rows[c].to_numpy()[order] for c in ("key", "own", "n", "at"))
         new = np.concatenate([[True], (key[1:] != key[:-1]) | (own[1:] != own[:-1])])[: len(key)]
-        key, own, n = key[new], own[new], n[new]
-        same = key[1:] == key[:-1]
-        more = np.concatenate([[False], same])[: len(key)] | np.concatenate([same, [False]])[: len(key)]
-        yield pd.DataFrame({"key": key[more], "own": own[more], "n": n[more]})
-
-    shared = stored(own.mapInPandas(rarest, "key long, own long, n int").repartition("key").mapInPandas(held_twice, "key long, own long, n int"), "shared-shingles")
+        key, own, n, at = key[new], own[new], n[new], at[new]
+        if len(key):
+            start = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+            size = np.diff(np.append(start, len(key)))
+            more = np.repeat((size > 1) & np.logical_or.reduceat(may_be_smaller(n, at), start), size)
+            yield pd.DataFrame({"key": key[more], "own": own[more], "n": n[more], "at": at[more]})
+
+    shared = stored(own.mapInPandas(rarest, "key long, own long, n int, at int").repartition("key").mapInPandas(held_twice, "key long, own long, n int, at int"), "shared-shingles")
     # One text for each set that may have a near one; its block is a shingle it shares, so near sets mostly lie together.
     lists = shared.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
     blocks = shared.join(lists, "key").groupBy("own").agg(F.max(F.struct("size", "key")).alias("most"))
@@ -216,7 +227,8 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
         asked = put.select("pair", "a", "b", F.lit(None).cast("binary").alias("shingles"))
         return stored(held.union(asked).repartition("pair").mapInPandas(compare, "a long, b long"), name)
 
-    fits = F.least("n", "m") * 100 >= F.greatest("n", "m") * PERCENT
+    # What two sets can still share from this shingle on, with those that they may share before it, must make them near.
+    fits = 7 * (F.least(F.col("n") - F.col("at"), F.col("m") - F.col("other_at")) + F.floor(F.least("n", "m") / 16)) >= 3 * (F.col("n") + F.col("m"))
     found, label = None, None
     for turn in range(ROUNDS + 1):
         own_label = F.col("own") if label is None else F.coalesce("component", "own")
@@ -225,13 +237,16 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
         apart = stored(marked.join(open_, "key"), "shingles-apart")
         if turn and apart.isEmpty():
             break
-        other = apart.select("key", F.col("own").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
+        other = apart.select("key", F.col("own").alias("b"), F.col("n").alias("m"), F.col("at").alias("other_at"), F.col("component").alias("other"))
         if turn < ROUNDS:
-            hub = F.min(F.struct(F.xxhash64(F.lit(turn), "b").alias("h"), "b", "m", "other"))
-            other = other.groupBy("key").agg(hub.alias("hub")).select("key", "hub.b", "hub.m", "hub.other")
-        pairs = apart.join(other, "key").where((F.col("component") != F.col("other")) & (F.col("own") != F.col("b")) & fits)
-        if turn == ROUNDS:
-            pairs = pairs.where(F.col("own") < F.col("b"))
+            # The same few sets are chosen under every shingle that they hold.
+            hubs = [F.min(F.struct(F.xxhash64(F.lit(turn * HUBS + k), "b").alias("h"), F.struct("b", "m", "other_at", "other").alias("hub"))).alias(f"hub{k}") for k in range(HUBS)]
+            other = other.groupBy("key").agg(*hubs).select("key", F.inline(F.array_distinct(F.array(*[f"hub{k}.hub" for k in range(HUBS)]))))
+            once = F.col("own") != F.col("b")
+        else:
+            apart = apart.where(7 * (F.col("n") - F.col("at") + F.floor(F.col("n") / 16)) >= 6 * F.col("n"))
+            once = F.struct("n", "own") < F.struct(F.col("m").alias("n"), F.col("b").alias("own"))
+        pairs = apart.join(other, "key").where((F.col("component") != F.col("other")) & once & fits)
         # In the last turn this counts all rare shingles that a pair shares; a near pair passed over before is found there.
         pairs = pairs.groupBy(F.least("own", "b").alias("a"), F.greatest("own", "b").alias("b")).agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("n", "m")).alias("n"))
         pairs = pairs.where(F.col("shared") >= 1 + F.floor(F.col("n") / 16)).select("a", "b")
