@@ -16,6 +16,8 @@ from logtide.session import read_table
 WORDS = 5
 #: Documents are near when 100 * overlap >= PERCENT * union.
 PERCENT = 75
+#: Near sets must share one of their rarest shingles, and one more for each so many that the smaller has.
+PER_SHARED = 48
 #: Counters that tell common shingles from rare ones, and the parts in which they are summed.
 COUNTERS, PARTS = 1 << 20, 64
 #: Bytes of text that are hashed at once, shingle columns multiplied at once, documents of a group compared at once.
@@ -34,7 +36,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def least_shared(n):
     """How many of their rarest shingles two near sets must share, the smaller set having ``n``."""
-    return 1 + n // 16
+    return 1 + n // PER_SHARED
 
 
 def may_be_smaller(n, at):
@@ -228,7 +230,7 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return stored(held.union(asked).repartition("pair").mapInPandas(compare, "a long, b long"), name)
 
     # What two sets can still share from this shingle on, with those that they may share before it, must make them near.
-    fits = 7 * (F.least(F.col("n") - F.col("at"), F.col("m") - F.col("other_at")) + F.floor(F.least("n", "m") / 16)) >= 3 * (F.col("n") + F.col("m"))
+    fits = 7 * (F.least(F.col("n") - F.col("at"), F.col("m") - F.col("other_at")) + F.floor(F.least("n", "m") / PER_SHARED)) >= 3 * (F.col("n") + F.col("m"))
     found, label = None, None
     for turn in range(ROUNDS + 1):
         own_label = F.col("own") if label is None else F.coalesce("component", "own")
@@ -244,12 +246,12 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
             other = other.groupBy("key").agg(*hubs).select("key", F.inline(F.array_distinct(F.array(*[f"hub{k}.hub" for k in range(HUBS)]))))
             once = F.col("own") != F.col("b")
         else:
-            apart = apart.where(7 * (F.col("n") - F.col("at") + F.floor(F.col("n") / 16)) >= 6 * F.col("n"))
+            apart = apart.where(7 * (F.col("n") - F.col("at") + F.floor(F.col("n") / PER_SHARED)) >= 6 * F.col("n"))
             once = F.struct("n", "own") < F.struct(F.col("m").alias("n"), F.col("b").alias("own"))
         pairs = apart.join(other, "key").where((F.col("component") != F.col("other")) & once & fits)
         # In the last turn this counts all rare shingles that a pair shares; a near pair passed over before is found there.
         pairs = pairs.groupBy(F.least("own", "b").alias("a"), F.greatest("own", "b").alias("b")).agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("n", "m")).alias("n"))
-        pairs = pairs.where(F.col("shared") >= 1 + F.floor(F.col("n") / 16)).select("a", "b")
+        pairs = pairs.where(F.col("shared") >= 1 + F.floor(F.col("n") / PER_SHARED)).select("a", "b")
         new = links(pairs, "shingle-links")
         found = new if found is None else found.union(new)
         label = connected_components(found).withColumnRenamed("id", "own")
