@@ -12,7 +12,7 @@ from logtide.schemas import MESSAGE_RECORD
 from logtide.sources.messages import stream_record_files
 from logtide.streaming import words as W
 from logtide.streaming.clickstream import ClickCounterStores, click_counter_handler, run_click_counters
-from logtide.streaming.runner import AVAILABLE_NOW
+from logtide.streaming.runner import AVAILABLE_NOW, processing_time
 from logtide.streaming.sources import landed_rows
 from logtide.streaming.telemetry import AppCounterStores, app_counter_handler
 
@@ -46,6 +46,24 @@ def test_running_word_counts_survive_restart(spark, scratch):
     assert {r["word"]: r["count"] for r in again.collect()} == {"a": 3, "b": 2, "c": 1}
 
 
+def _drain_and_stop(spark):
+    """Let the running streams take in all that has landed, then stop them."""
+    for query in spark.streams.active:
+        query.processAllAvailable()
+        query.stop()
+
+
+def test_live_word_counts_start_stop_and_resume(spark, scratch):
+    landing, url, live = f"{scratch}/in", f"jdbc:derby:{scratch}/db;create=true", processing_time("1 second")
+    for text, expected in (("a b a", {"a": 2, "b": 1}), ("a c", {"a": 3, "b": 1, "c": 1})):
+        _land(spark, [(text, T0)], landing)
+        W.run_running_word_counts(landed_rows(spark, landing, LINES), f"{scratch}/running", live)
+        stored = W.run_jdbc_word_counts(landed_rows(spark, landing, LINES), f"{scratch}/jdbc", live, url)
+        _drain_and_stop(spark)
+        assert {r["word"]: r["count"] for r in W.running_word_totals(spark, f"{scratch}/running").collect()} == expected
+        assert {r["word"]: r["wordcount"] for r in stored.collect()} == expected
+
+
 def test_batch_word_counts_do_not_carry_over(spark, scratch):
     landing, job = f"{scratch}/in", f"{scratch}/job"
     _land(spark, [("a b a", T0)], landing)
