@@ -46,18 +46,16 @@ def distinct_records(records: DataFrame, dedupe: str | None = "exact") -> DataFr
     """Drop records already seen in earlier batches (same topic, partition and offset).
 
     ``"exact"`` remembers every record key (right for any order; state grows
-    with the stream, so use the RocksDB state store).  A delay such as
-    ``"1 day"`` forgets keys once the record-timestamp watermark passes them,
-    which bounds the state; a record whose timestamp is behind the watermark
-    is then dropped as late.  ``None`` skips the step: right for Spark's
+    with the stream, so use the RocksDB state store).  There is no watermark, so a
+    late record is never dropped.  ``None`` skips the step: right for Spark's
     Kafka source, which never delivers an offset twice (a replayed
     micro-batch is absorbed by the sinks' per-batch overwrite).
     """
     if dedupe is None:
         return records
-    if dedupe == "exact":
-        return records.dropDuplicates(RECORD_KEY)
-    return records.withWatermark("timestamp", dedupe).dropDuplicatesWithinWatermark(RECORD_KEY)
+    if dedupe != "exact":
+        raise ValueError(f'dedupe must be "exact" or None, not {dedupe!r}')
+    return records.dropDuplicates(RECORD_KEY)
 
 
 class ClickCounterStores:

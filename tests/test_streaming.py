@@ -166,11 +166,15 @@ def test_compacted_totals_equal_summed_deltas(spark, scratch):
     assert got["a"] == 6 and got["k0"] == 0 + 2 + 4 and got["k1"] == 1 + 3 + 5
 
 
-def test_bounded_dedupe_counts_each_record_once(spark, scratch):
+def test_late_clicks_count_and_each_record_counts_once(spark, scratch):
     records = _click_records(spark)
     landing = f"{scratch}/in"
-    records.orderBy("timestamp").coalesce(1).write.parquet(landing)
-    stores = run_click_counters(stream_record_files(spark, landing, 1), f"{scratch}/job", AVAILABLE_NOW, dedupe="1 hour")
+    line = b"10.0.0.9\t2024-03-01 09:00:00\tGET class/100.html HTTP/1.1\t200\t-"
+    late = spark.createDataFrame([(None, bytearray(line), "course-access", 1, 1000, T0 - dt.timedelta(days=9), 0)], MESSAGE_RECORD)
+    for landed in (records, late.union(records.limit(5))):
+        landed.coalesce(1).write.mode("append").parquet(landing)
+        stores = run_click_counters(stream_record_files(spark, landing, 1), f"{scratch}/job", AVAILABLE_NOW)
+    records = records.union(late)
     clicks = C.once_per_record(C.course_clicks(C.clean_clicks(C.parse_click_records(records))))
     batch = C.count_course_clicks(clicks.select("topic", "partition", "offset", "time", "course_id"))
     assert sorted(map(tuple, stores.course_table().collect())) == sorted(map(tuple, batch.collect()))
