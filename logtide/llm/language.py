@@ -18,6 +18,10 @@ BITS = 12
 PIECE = 1 << 22
 #: Vectors that are compared at once.
 ROWS = 256
+#: Texts are classed by how many different trigrams they have: two classes for each doubling.
+CLASSES = 2 * BITS + 1
+#: A limit is this share of the cosine that all but a hundredth of the learned texts reach; it takes so many texts to learn one.
+SHARE, LEAST_TEXTS = 0.8, 20
 
 
 #: Bytes that are no part of a letter count as a space.
@@ -44,6 +48,39 @@ def vectors(texts: pd.Series, idf: np.ndarray | None = None) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
 
+def classes_of(x: np.ndarray) -> np.ndarray:
+    """The class of each vector's text."""
+    return (2 * np.log2(np.maximum(np.count_nonzero(x, axis=1), 1))).astype(np.int64)
+
+
+def least_cosines(texts: pd.Series, idf: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Per centroid and class, the cosine below which a text is unlike those the centroids were learned from.
+
+    Every text also teaches by its beginnings of each length, so short classes
+    are learned from long texts too.  A centroid with too few texts of a class
+    takes the limit of all centroids together, and a class with too few that of
+    the class before it; 0 where there is none.
+    """
+    near, kind, score = [], [], []
+    for size in (*(1 << i for i in range(4, 16)), None):
+        own = [t[:size] for t in texts if size is None or len(t) > size]
+        for i in range(0, len(own), ROWS):
+            x = vectors(own[i : i + ROWS], idf)
+            cosines = x @ centroids.T
+            near.append(np.argmax(cosines, axis=1))
+            score.append(np.max(cosines, axis=1))
+            kind.append(classes_of(x))
+    near, kind, score = np.concatenate(near), np.concatenate(kind), np.concatenate(score)
+    limits = np.zeros((len(centroids), CLASSES), np.float32)
+    for c in range(CLASSES):
+        every = score[kind == c]
+        for j in range(len(centroids)):
+            own = score[(kind == c) & (near == j)]
+            known = own if len(own) >= LEAST_TEXTS else every
+            limits[j, c] = SHARE * np.quantile(known, 0.01) if len(known) >= LEAST_TEXTS else limits[j, c - 1] if c else 0
+    return limits
+
+
 def cluster(x: np.ndarray, k: int, steps: int = 10) -> np.ndarray:
     """Centroids of unit length from spherical k-means, started from rows far from each other."""
     chosen = [0]
@@ -59,8 +96,8 @@ def cluster(x: np.ndarray, k: int, steps: int = 10) -> np.ndarray:
     return c
 
 
-def learn_centroids(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, max_rows: int = 1000, k: int = 4) -> tuple[np.ndarray, list[str], np.ndarray]:
-    """Inverse document frequencies, and per centroid its language and vector.
+def learn_centroids(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, max_rows: int = 1000, k: int = 4) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
+    """Inverse document frequencies, and per centroid its language, vector and least cosines.
 
     Learns from about ``max_rows`` rows of each language (all of them where
     there are fewer), picked by a hash of the id, and never from more than
@@ -93,11 +130,11 @@ def learn_centroids(labelled: DataFrame, id_col: str, text_col: str, lang_col: s
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
         rows = group.sort_values(["_share", "_text"]).head(2 * max_rows)
         found = cluster(vectors(rows["_text"], idf), k)
-        return pd.DataFrame({"lang": rows["_lang"].iloc[0], "centroid": found.tolist()})
+        return pd.DataFrame({"lang": rows["_lang"].iloc[0], "centroid": found.tolist(), "least": least_cosines(rows["_text"], idf, found).tolist()})
 
-    found = sample.groupBy("_lang").applyInPandas(centroids, "lang string, centroid array<float>").collect()
+    found = sample.groupBy("_lang").applyInPandas(centroids, "lang string, centroid array<float>, least array<float>").collect()
     found.sort(key=lambda r: (r["lang"], r["centroid"]))
-    return idf, [r["lang"] for r in found], np.array([r["centroid"] for r in found], np.float32).reshape(len(found), 1 << BITS)
+    return idf, [r["lang"] for r in found], *(np.array([r[c] for r in found], np.float32).reshape(len(found), n) for c, n in (("centroid", 1 << BITS), ("least", CLASSES)))
 
 
 def identify_language(
@@ -115,33 +152,36 @@ def identify_language(
     cosine to it (0 to 1; equal cosines go to the first language in order).  A
     null text, or one without a letter, is ``und`` with score 0, as is every
     text when there was nothing to learn from.  ``rejected`` marks these and
-    the texts farther from every centroid than ``min_cosine``.  Whole texts are
+    the texts whose cosine is below ``min_cosine`` or below what the labelled
+    texts near the same centroid, with as many different trigrams, reach.  Whole texts are
     read, and only the text decides.  Columns of these three names are replaced.
     """
     labelled = docs.where(learn_from & F.col(lang_col).isNotNull())
-    idf, langs, centroids = learn_centroids(labelled, id_col, text_col, lang_col)
+    idf, langs, centroids, least = learn_centroids(labelled, id_col, text_col, lang_col)
     own = [c for c in docs.columns if c not in ("lang_pred", "score", "rejected")]
     readable = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, unlike boolean")
     def nearest(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            names, scores = np.full(len(batch), "und", object), np.zeros(len(batch))
+            names, scores, unlike = np.full(len(batch), "und", object), np.zeros(len(batch)), np.ones(len(batch), bool)
             known = np.flatnonzero(batch.notna()) if langs else []
             for i in range(0, len(known), ROWS):
                 at = known[i : i + ROWS]
-                cosines = vectors(batch.iloc[at], idf) @ centroids.T
+                x = vectors(batch.iloc[at], idf)
+                cosines = x @ centroids.T
                 best = np.argmax(cosines, axis=1)
                 names[at] = np.array(langs, object)[best]
                 scores[at] = np.clip(cosines[np.arange(len(at)), best], 0, 1)
-            yield pd.DataFrame({"lang_pred": names, "score": scores})
+                unlike[at] = scores[at] < np.maximum(least[best, classes_of(x)], min_cosine)
+            yield pd.DataFrame({"lang_pred": names, "score": scores, "unlike": unlike})
 
     found = docs.select(*[F.col(f"`{c}`") for c in own], nearest(F.when(readable, F.col(text_col))).alias("_found"))
     return found.select(
         *[F.col(f"`{c}`") for c in own],
         F.col("_found.lang_pred").alias("lang_pred"),
         F.col("_found.score").alias("score"),
-        ((F.col("_found.lang_pred") == "und") | (F.col("_found.score") < min_cosine)).alias("rejected"),
+        F.col("_found.unlike").alias("rejected"),
     )
 
 
