@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -21,6 +21,8 @@ from logtide.session import read_table
 CLASSES = 64
 #: Step of the multiplicative weights; smaller is nearer to the best fractional plan.
 STEP = 0.35
+#: Which shares of the sequences are opened again to be filled better.
+SHARES = (1 / 16, 1 / 8, 1 / 4, 1 / 2, 3 / 4, 7 / 8)
 #: Texts that are tokenized at once.
 TEXTS = 512
 
@@ -88,14 +90,44 @@ def fractional_plan(demand: np.ndarray, step: float = STEP) -> dict[tuple[int, .
     return {pattern: amount / covered.min() for pattern, amount in uses.items()}
 
 
+def best_fit(items: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
+    """Groups of equal sequences (how many, copies of each length) that hold ``items``, each put, longest first, where it leaves the least room."""
+    groups: dict[int, list[tuple[int, dict[int, int]]]] = defaultdict(list)
+    rooms: list[int] = []
+    for length in sorted(items, reverse=True):
+        n = items[length]
+        while n:
+            at = bisect_left(rooms, length)
+            room = rooms[at] if at < len(rooms) else capacity
+            if at < len(rooms):
+                count, slots = groups[room].pop()
+                if not groups[room]:
+                    del rooms[at]
+            else:
+                count, slots = -(-n // (capacity // length)), {}
+            fit = min(room // length, n)
+            used = min(count, n // fit)
+            put = [(room - fit * length, (used, {**slots, length: slots.get(length, 0) + fit}))]
+            if used < count and slots:
+                put.append((room, (count - used, slots)))
+            for left, group in put:
+                if not groups[left]:
+                    insort(rooms, left)
+                groups[left].append(group)
+            n -= used * fit
+    return [group for same in groups.values() for group in same]
+
+
 def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int, list[tuple[int, int]]]]:
     """Turn a histogram of lengths into groups of equal sequences: (how many, [(length, copies), ...]).
 
     The fractional plan is rounded down to whole sequences.  Their items take
     the longest lengths left in their class, but for the last, which gives way
     to the longest items that fill the room.  What remains at the end goes,
-    longest first, where it leaves the least room.  All steps work on counts,
-    so the cost depends on the number of distinct lengths and not on that of
+    longest first, where it leaves the least room.  Then the sequences with the
+    most room are opened again and filled anew in that way, first few and then
+    more of them, for as long as that saves any.  All steps work on counts, so
+    the cost depends on the number of distinct lengths and not on that of
     documents.
     """
     unit = -(-capacity // CLASSES)
@@ -132,23 +164,22 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int,
             stock = [length for length in stock if left[length]] if any(not left[x] for x in slots) else stock
             times -= same
             rooms[room].append([same, dict(slots)])
-    for length in sorted(left, reverse=True):
-        n, room = left[length], length
-        while n:
-            room = next((r for r in range(room, capacity) if rooms.get(r)), capacity)
-            if room < capacity:
-                count, slots = rooms[room].pop()
-                fit = room // length
-            else:
-                count, slots, fit = -(-n // (capacity // length)), {}, capacity // length
-            fit = min(fit, n)
-            used = min(count, n // fit)
-            if used < count and slots:
-                rooms[room].append([count - used, slots])
-            rooms[room - fit * length].append([used, {**slots, length: slots.get(length, 0) + fit}])
-            n -= used * fit
-            room = length
-    return [(count, sorted(slots.items(), reverse=True)) for groups in rooms.values() for count, slots in groups]
+    groups = [(count, slots) for opened in rooms.values() for count, slots in opened] + best_fit(left, capacity)
+    fewest = -(-sum(length * n for length, n in histogram.items()) // capacity)
+    for share in SHARES:
+        while (total := sum(count for count, _ in groups)) > fewest:
+            groups.sort(key=lambda g: sum(length * n for length, n in g[1].items()))
+            opened, at = 0, 0
+            while opened < share * total:
+                opened, at = opened + groups[at][0], at + 1
+            items = Counter()
+            for count, slots in groups[:at]:
+                items.update({length: count * n for length, n in slots.items()})
+            refilled = best_fit(items, capacity)
+            if sum(count for count, _ in refilled) >= opened:
+                break
+            groups = refilled + groups[at:]
+    return [(count, sorted(slots.items(), reverse=True)) for count, slots in groups]
 
 
 def _slots(plan: list[tuple[int, list[tuple[int, int]]]]) -> pd.DataFrame:

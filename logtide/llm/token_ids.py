@@ -9,8 +9,8 @@ from types import ModuleType
 
 import numpy as np
 
-#: Words whose ids one Python worker remembers; past this it starts anew.
-REMEMBERED = 1_000_000
+#: Words whose ids one Python worker remembers at least, while they are in use; it never holds more than twice as many.
+REMEMBERED = 500_000
 #: Plain letters and then plain punctuation: two tokens' worth of text that is encoded apart anyway.
 STEM = re.compile(rb"([a-z]+)([!\"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~]+)")
 
@@ -29,8 +29,14 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def _learn(self, words: set[bytes]) -> None:
+        if len(self.known) > REMEMBERED:
+            self.older, self.known = self.known, {}
+        again = words & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        words -= again
         parts = {w: m.groups() for w in words if (m := STEM.fullmatch(w)) and b"<|" not in w}
         new = [w for w in ({p for pair in parts.values() for p in pair} | (words - parts.keys())) if w not in self.known]
         for at in range(0, len(new), 10_000):
@@ -45,10 +51,13 @@ class WordIds:
         raw = [t.encode() for t in texts]
         # A special token is spelt in lower case; capitals must not turn into one.
         words = [(r if b"<|" in r else r.lower()).split() for r in raw]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self._learn(set().union(*words) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        found = [list(map(self.known.get, w)) for w in words]
+        new = [at for at, ids in enumerate(found) if None in ids]
+        if new:
+            self._learn({w for at in new for w, ids in zip(words[at], found[at], strict=True) if ids is None})
+            for at in new:
+                found[at] = [self.known[w] if ids is None else ids for w, ids in zip(words[at], found[at], strict=True)]
+        return [b"".join(ids) for ids in found]
 
 
 def word_ids(definition: str) -> WordIds:
