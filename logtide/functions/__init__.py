@@ -13,7 +13,6 @@ from logtide.functions.text import (
 )
 from logtide.functions.times import (
     compact_from_text,
-    epoch_millis_to_local,
     local_to_epoch_millis,
     millis_to_day,
     millis_to_second,
@@ -28,7 +27,6 @@ __all__ = [
     "course_id_from_url",
     "decode_utf8",
     "delimited_field",
-    "epoch_millis_to_local",
     "local_to_epoch_millis",
     "millis_to_day",
     "millis_to_second",

@@ -16,8 +16,8 @@ EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 
-#: Epoch milliseconds that a timestamp can hold (some 292,000 years either way), less a day for zone shifts.
-TIMESTAMP_MILLIS = (-9_223_371_950_454_775, 9_223_371_950_454_775)
+#: Milliseconds of 400 years, after which the calendar repeats day for day.
+CYCLE_MILLIS = 146_097 * 86_400_000
 #: Epoch milliseconds of the years 1 to 9999, which have four digits (less a day at each end).
 FOUR_DIGIT_MILLIS = (-62_135_510_400_000, 253_402_214_399_999)
 
@@ -53,23 +53,25 @@ def local_to_epoch_millis(wall_clock, zone: str = "UTC") -> Column:
     return F.timestamp_diff("MILLISECOND", _epoch(), utc)
 
 
-def has_calendar_time(millis) -> Column:
-    """Whether epoch milliseconds lie in the range of timestamps; every other BIGINT has no day."""
-    return _col(millis).between(*TIMESTAMP_MILLIS)
+def _cycles(ms: Column) -> Column:
+    """How many cycles of the calendar a time far from the years 1 to 9999 is moved back by; 0 for all others."""
+    whole = F.call_function("div", ms, F.lit(CYCLE_MILLIS)) - F.when(ms % CYCLE_MILLIS < 0, 1).otherwise(0)
+    return F.when(ms.between(*FOUR_DIGIT_MILLIS), F.lit(0).cast("bigint")).otherwise(whole)
 
 
-def _digits(millis, zone: str, pattern: str, *parts) -> Column:
-    """The local time as digits; a year beyond 9999 or before 1 keeps all its digits and its sign."""
-    ms, local = _col(millis), epoch_millis_to_local(millis, zone)
-    far = F.format_string("%04d" + "%02d" * len(parts), F.year(local), *[part(local) for part in parts])
-    return F.when(ms.between(*FOUR_DIGIT_MILLIS), F.date_format(local, pattern)).when(local.isNotNull(), far)
+def _local(ms: Column, zone: str) -> Column:
+    """Wall-clock time in ``zone``, in the cycle of the calendar that :func:`_cycles` moves it to."""
+    near = F.when(ms.between(*FOUR_DIGIT_MILLIS), ms).otherwise(F.pmod(ms, F.lit(CYCLE_MILLIS)))
+    utc = F.timestamp_add("MILLISECOND", near, _epoch())
+    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
-def epoch_millis_to_local(millis, zone: str = "UTC") -> Column:
-    """``TIMESTAMP_NTZ`` wall-clock time in ``zone`` of epoch milliseconds; null where no timestamp can hold it."""
+def _digits(millis, zone: str, pattern: str, *parts) -> Column:
+    """The local time as digits; a year beyond 9999 or before 1 keeps all its digits and its sign."""
     ms = _col(millis)
-    utc = F.when(has_calendar_time(ms), F.timestamp_add("MILLISECOND", ms, _epoch()))
-    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    local = _local(ms, zone)
+    far = F.format_string("%04d" + "%02d" * len(parts), F.year(local) + 400 * _cycles(ms), *[part(local) for part in parts])
+    return F.when(ms.between(*FOUR_DIGIT_MILLIS), F.date_format(local, pattern)).when(ms.isNotNull(), far)
 
 
 def time_to_millis(text, zone: str = "UTC") -> Column:
@@ -83,7 +85,7 @@ def time_to_compact(text) -> Column:
 
 
 def millis_to_day(millis, zone: str = "UTC") -> Column:
-    """Epoch milliseconds to the ``yyyyMMdd`` day in ``zone``."""
+    """Epoch milliseconds to the ``yyyyMMdd`` day in ``zone``; every BIGINT has one."""
     return _digits(millis, zone, "yyyyMMdd", F.month, F.day)
 
 

@@ -6,7 +6,7 @@ ms), "data": [{"isNewUser", "package_id", "package_name", "check_times",
 inferred: each field is read by exact name and checked for its JSON type, so
 a quoted number is accepted where a number is expected and a number is not
 mistaken for a name.  Values that are not usable objects are rejected, never
-failing the job.
+failing the job.  Of a repeated field the last one counts.
 
 Counters are keyed ``yyyyMMdd_<package_id>``: ``period`` and ``online`` count
 items, ``new_user`` sums ``isNewUser`` and ``flow`` sums ``flows`` (nulls as 0).
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.numbers import strict_long
 from logtide.functions.text import decode_utf8
-from logtide.functions.times import has_calendar_time, millis_to_day, millis_to_second
+from logtide.functions.times import millis_to_day, millis_to_second
 from logtide.operators.evaluate import compute_once
 from logtide.plans.clickstream import VALUE_TEXT_SQL
 from logtide.schemas import APP_MEASURES, RECORD_KEY
@@ -76,7 +76,10 @@ def parse_app_records(records: DataFrame) -> DataFrame:
     """Parse each record's value (narrow): record key, ``raw``, typed fields and ``reason`` (null when valid).
 
     Each stage names its result, so every value is parsed once per row.
+    Spark rejects JSON objects with a repeated field unless the session allows
+    them, so this turns ``spark.sql.variant.allowDuplicateKeys`` on.
     """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     staged = records.select(*RECORD_KEY, F.col("value").alias("raw"), _whole_json(decode_utf8("value")).alias("_json"))
     v = F.col("_json")
     staged = staged.select(
@@ -131,19 +134,9 @@ def flatten_items(messages: DataFrame) -> DataFrame:
     ).select(*RECORD_KEY, "item_index", "user_id", "time_ms", "active_app", "item.*")
 
 
-def _countable() -> Column:
-    """Items that have a package and a day."""
-    return F.col("package_id").isNotNull() & has_calendar_time("time_ms")
-
-
-def items_without_day(items: DataFrame) -> DataFrame:
-    """Items whose time no calendar day can be given for; the counters leave them out. ``reason`` says why."""
-    return items.where(~has_calendar_time("time_ms")).withColumn("reason", F.lit("time out of range"))
-
-
 def metric_rows(items: DataFrame, zone: str = "UTC") -> DataFrame:
     """Each item (with a package) as a daily counter increment keyed ``yyyyMMdd_<package_id>``."""
-    return items.where(_countable()).select(
+    return items.where(F.col("package_id").isNotNull()).select(
         *RECORD_KEY,
         "item_index",
         F.concat(millis_to_day("time_ms", zone), F.lit("_"), F.col("package_id")).alias("key"),
@@ -156,7 +149,7 @@ def metric_rows(items: DataFrame, zone: str = "UTC") -> DataFrame:
 
 def realtime_rows(items: DataFrame, zone: str = "UTC") -> DataFrame:
     """Each item (with a package) as a per-second traffic row, not aggregated."""
-    return items.where(_countable()).select(
+    return items.where(F.col("package_id").isNotNull()).select(
         *RECORD_KEY,
         "item_index",
         F.concat(millis_to_second("time_ms", zone), F.lit("_"), F.col("package_id")).alias("second_package"),
@@ -172,7 +165,7 @@ def sum_metrics(rows: DataFrame, keys=("key",)) -> DataFrame:
 
 def daily_metrics(items: DataFrame, zone: str = "UTC") -> DataFrame:
     """Daily counters per package: (day, package_id, key, period, new_user, online, flow)."""
-    rows = items.where(_countable()).select(
+    rows = items.where(F.col("package_id").isNotNull()).select(
         millis_to_day("time_ms", zone).alias("day"),
         "package_id",
         F.coalesce("is_new_user", F.lit(0)).alias("new_user"),

@@ -45,7 +45,7 @@ def test_times(spark):
         1520888941000, None, None, None]
     assert _one_column(spark, [1522246957868], millis_to_second, "bigint") == ["20180328142237"]
     assert _one_column(spark, [1522246957868], lambda c: millis_to_second(c, "Asia/Shanghai"), "bigint") == ["20180328222237"]
-    assert _one_column(spark, [1522246957868, 9_000_000_000_000_000_000], millis_to_day, "bigint") == ["20180328", None]
+    assert _one_column(spark, [1522246957868, 9_000_000_000_000_000_000], millis_to_day, "bigint") == ["20180328", "2852006160724"]
 
 
 def test_strict_int(spark):
