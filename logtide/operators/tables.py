@@ -10,6 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtide.session import new_run_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it back.
+
+    Later steps then neither repeat the work nor depend on files of an
+    executor that may be lost.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def scan_mapped(df: DataFrame, mapping: dict[str, tuple[str, str]]) -> DataFrame:
     """Project a stored table through a column mapping.
@@ -26,13 +39,17 @@ class VersionedTable:
     The current version is the largest one recorded in ``_commits``; a
     version is recorded only after its data is fully written, so readers
     keep seeing the previous version until then.  ``base_path`` optionally
-    names an existing table that serves as version 0.
+    names an existing table that serves as version 0.  With ``keep``, only so
+    many of the versions that this object has written stay; a reader has until
+    the next ``keep`` writes to finish.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base_path: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, base_path: str | None = None, keep: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_path = base_path
+        self.keep = keep
+        self.written: list[int] = []
 
     def _commits(self) -> DataFrame:
         return self.spark.read.schema("version BIGINT").json(f"{self.root}/_commits")
@@ -67,6 +84,10 @@ class VersionedTable:
         # (readers never see it), so the retry overwrites it.
         df.write.mode("overwrite").parquet(self.path_of(version))
         self.spark.createDataFrame([(version,)], "version BIGINT").coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+        self.written.append(version)
+        while self.keep and len(self.written) > self.keep:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={self.written.pop(0)}")
+            old.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(old, True)
         return version
 
 

@@ -64,6 +64,12 @@ w AS (
 SELECT batch_start, word, count(*) AS count, count(*) AS total, count(*) AS wordcount FROM w GROUP BY 1, 2
 """
 
+#: DuckDB check of the running totals emitted after each interval for its own words.
+WORD_TOTAL_UPDATES_SQL = f"""
+SELECT batch_start, word, CAST(sum(count) OVER (PARTITION BY word ORDER BY batch_start) AS BIGINT) AS count
+FROM ({INTERVAL_WORD_COUNT_SQL})
+"""
+
 #: DuckDB check of the per-file word counts of landed text files.
 FILE_WORD_COUNT_SQL = """
 WITH lines AS (SELECT DISTINCT ON (line_id) line_id, file_name, value FROM text_lines),

@@ -8,12 +8,12 @@ from pyspark.sql import types as T
 
 from logtide.operators.counters import BatchDeltaStore
 from logtide.schemas import BEHAVIOR
-from logtide.streaming.runner import run_foreach_batch
+from logtide.streaming.runner import StreamJob, run_foreach_batch
 
 USER_DAY = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("day", T.StringType())])
 
 
-def run_json_project(messages: DataFrame, job_dir: str, trigger: dict, *, value: str = "value", console_rows: int = 10) -> DataFrame:
+def run_json_project(messages: DataFrame, job_dir: str, trigger: dict, *, value: str = "value", console_rows: int = 10) -> StreamJob:
     """Parse each JSON message and keep (user_id, day); batches without messages are skipped.
 
     Every message gives one row, repeated messages repeated.
@@ -31,5 +31,4 @@ def run_json_project(messages: DataFrame, job_dir: str, trigger: dict, *, value:
         if console_rows:
             parsed.show(console_rows, truncate=False)
 
-    run_foreach_batch(messages, handle, f"{job_dir}/checkpoint", trigger)
-    return store.deltas().select("user_id", "day")
+    return StreamJob(run_foreach_batch(messages, handle, f"{job_dir}/checkpoint", trigger), lambda: store.deltas().select("user_id", "day"))

@@ -8,13 +8,13 @@ from pyspark.sql import types as T
 from logtide.operators.counters import BatchDeltaStore
 from logtide.operators.joins import distinct_keys
 from logtide.plans.blacklist import filter_blacklisted
-from logtide.streaming.runner import run_foreach_batch
+from logtide.streaming.runner import StreamJob, run_foreach_batch
 
 LINES = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("value", T.StringType())])
 
 
-def run_blacklist_filter(lines: DataFrame, blacklist: DataFrame, job_dir: str, trigger: dict, *, console_rows: int = 10) -> DataFrame:
-    """Filter each batch of (line_id, value) visit lines; returns the kept lines, one per line id.
+def run_blacklist_filter(lines: DataFrame, blacklist: DataFrame, job_dir: str, trigger: dict, *, console_rows: int = 10) -> StreamJob:
+    """Filter each batch of (line_id, value) visit lines; the result holds the kept lines, one per line id.
 
     The blacklist is read once (cached, de-duplicated) and joined to every
     batch; malformed lines go to a quarantine store and never stop the job.
@@ -35,5 +35,4 @@ def run_blacklist_filter(lines: DataFrame, blacklist: DataFrame, job_dir: str, t
             kept.show(console_rows, truncate=False)
         kept.unpersist()
 
-    run_foreach_batch(lines, handle, f"{job_dir}/checkpoint", trigger)
-    return kept_store.deltas().select("line_id", "value").distinct()
+    return StreamJob(run_foreach_batch(lines, handle, f"{job_dir}/checkpoint", trigger), lambda: kept_store.deltas().select("line_id", "value").distinct())

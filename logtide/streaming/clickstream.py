@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from logtide.operators.counters import BatchDeltaStore
 from logtide.plans.clickstream import click_keys, daily_counters, parse_click_records, rejected_records
@@ -59,7 +60,12 @@ def distinct_records(records: DataFrame, dedupe: str | None = "exact") -> DataFr
 
 
 class ClickCounterStores:
-    """The stores one click-counter job writes, all under ``job_dir``."""
+    """The stores one click-counter job writes, all under ``job_dir``; each method reads them anew.
+
+    ``query`` is the stream that fills them, once it has been started.
+    """
+
+    query: StreamingQuery | None = None
 
     def __init__(self, spark: SparkSession, job_dir: str):
         self.course = BatchDeltaStore(spark, f"{job_dir}/course_deltas", COURSE_DELTA, ["day", "course_id"], ["click_count"])
@@ -141,7 +147,7 @@ def run_click_counters(
     from its checkpoint.
     """
     stores = ClickCounterStores(records.sparkSession, job_dir).create()
-    run_foreach_batch(
+    stores.query = run_foreach_batch(
         distinct_records(records, dedupe),
         click_counter_handler(stores, url_prefix=url_prefix, compact_every=compact_every),
         f"{job_dir}/checkpoint",

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from logtide.operators.counters import BatchDeltaStore
 from logtide.streaming.clickstream import distinct_records
-from logtide.streaming.runner import run_foreach_batch
+from logtide.streaming.runner import StreamJob, run_foreach_batch
 
 COUNTS = T.StructType([T.StructField("batch_start", T.TimestampType()), T.StructField("record_count", T.LongType())])
 
@@ -22,11 +22,11 @@ def run_record_counts(
     time_col: str = "timestamp",
     dedupe: str | None = "exact",
     report=print,
-) -> DataFrame:
+) -> StreamJob:
     """Records per interval of the record timestamp, each (topic, partition, offset) once.
 
     Malformed or null values count as records.  Each micro-batch's counts are
-    printed and stored as a replaceable delta.  Returns (batch_start,
+    printed and stored as a replaceable delta.  Result: (batch_start,
     record_count), one row per interval that holds records.
     """
     store = BatchDeltaStore(records.sparkSession, f"{job_dir}/counts", COUNTS, ["batch_start"], ["record_count"]).create()
@@ -41,5 +41,4 @@ def run_record_counts(
         counts.show(10, truncate=False)
         counts.unpersist()
 
-    run_foreach_batch(distinct_records(records, dedupe), handle, f"{job_dir}/checkpoint", trigger)
-    return store.totals()
+    return StreamJob(run_foreach_batch(distinct_records(records, dedupe), handle, f"{job_dir}/checkpoint", trigger), store.totals)

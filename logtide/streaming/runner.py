@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +16,30 @@ def processing_time(interval: str) -> dict:
 AVAILABLE_NOW = {"availableNow": True}
 
 
+class StreamJob:
+    """A started stream and what it has stored so far.
+
+    ``query`` is Spark's handle on the stream.  A stream that was started to
+    drain its input has already ended; its results can still be read.
+    """
+
+    def __init__(self, query: StreamingQuery, read: Callable[[], DataFrame]):
+        self.query = query
+        self._read = read
+
+    def result(self) -> DataFrame:
+        """The results as they stand now; call again for later ones."""
+        return self._read()
+
+    def catch_up(self) -> None:
+        """Wait until everything that has arrived by now is taken in."""
+        self.query.processAllAvailable()
+
+    def stop(self) -> None:
+        """Stop the stream.  Started again with the same job folder, it goes on from here."""
+        self.query.stop()
+
+
 def run_foreach_batch(
     stream: DataFrame,
     handler,

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from logtide.operators.counters import BatchDeltaStore
 from logtide.plans.telemetry import (
@@ -42,7 +43,12 @@ REJECTS = T.StructType(
 
 
 class AppCounterStores:
-    """Deltas, batch log, rejects and published versions of one app-counter job."""
+    """Deltas, batch log, rejects and published versions of one app-counter job.
+
+    ``query`` is the stream that fills them, once it has been started.
+    """
+
+    query: StreamingQuery | None = None
 
     def __init__(self, spark: SparkSession, job_dir: str, base: DataFrame | None = None):
         self.spark = spark
@@ -166,7 +172,7 @@ def run_app_counters(
     ``job_dir`` resumes from its checkpoint.
     """
     stores = AppCounterStores(records.sparkSession, job_dir, base).create()
-    run_foreach_batch(
+    stores.query = run_foreach_batch(
         distinct_records(records, dedupe),
         app_counter_handler(stores, publish_every=publish_every, zone=zone),
         f"{job_dir}/checkpoint",

@@ -4,14 +4,19 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logtide.operators.counters import BatchDeltaStore, lookup_counters
+from logtide.operators.tables import VersionedTable
 from logtide.plans import clickstream as C
 from logtide.schemas import MESSAGE_RECORD
 from logtide.sources.messages import stream_record_files
 from logtide.streaming import words as W
+from logtide.streaming.behavior import run_json_project
+from logtide.streaming.blacklist import run_blacklist_filter
 from logtide.streaming.clickstream import ClickCounterStores, click_counter_handler, run_click_counters
+from logtide.streaming.records import run_record_counts
 from logtide.streaming.runner import AVAILABLE_NOW, processing_time
 from logtide.streaming.sources import landed_rows
 from logtide.streaming.telemetry import AppCounterStores, app_counter_handler
@@ -40,28 +45,67 @@ def test_running_word_counts_survive_restart(spark, scratch):
     _land(spark, [("a b a", T0)], landing)
     _land(spark, [("b c", T0 + dt.timedelta(seconds=5))], landing)
     first = W.run_running_word_counts(landed_rows(spark, landing, LINES), job, AVAILABLE_NOW)
-    assert {r["word"]: r["count"] for r in first.collect()} == {"a": 2, "b": 2, "c": 1}
+    assert {r["word"]: r["count"] for r in first.result().collect()} == {"a": 2, "b": 2, "c": 1}
     _land(spark, [("a", T0 + dt.timedelta(seconds=10))], landing)
     again = W.run_running_word_counts(landed_rows(spark, landing, LINES), job, AVAILABLE_NOW)
-    assert {r["word"]: r["count"] for r in again.collect()} == {"a": 3, "b": 2, "c": 1}
-
-
-def _drain_and_stop(spark):
-    """Let the running streams take in all that has landed, then stop them."""
-    for query in spark.streams.active:
-        query.processAllAvailable()
-        query.stop()
-
-
-def test_live_word_counts_start_stop_and_resume(spark, scratch):
-    landing, url, live = f"{scratch}/in", f"jdbc:derby:{scratch}/db;create=true", processing_time("1 second")
-    for text, expected in (("a b a", {"a": 2, "b": 1}), ("a c", {"a": 3, "b": 1, "c": 1})):
+    assert {r["word"]: r["count"] for r in again.result().collect()} == {"a": 3, "b": 2, "c": 1}
+
+
+def _jobs(spark, landing, scratch):
+    """Every kind of job over one folder of landed lines, live: name -> job."""
+    live, lines = processing_time("1 second"), landed_rows(spark, landing, LINES)
+    records = lines.select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.xxhash64("value").alias("offset"), F.col("arrived").alias("timestamp"))
+    numbered = lines.select(F.xxhash64("value").alias("line_id"), F.concat(F.lit("20240301,"), "value").alias("value"))
+    said = lines.select(F.to_json(F.struct(F.lit(1).alias("userId"), F.col("value").alias("day"))).alias("value"))
+    return {
+        "interval": W.run_batch_word_counts(lines, f"{scratch}/interval", live),
+        "sql": W.run_sql_batch_word_counts(lines, f"{scratch}/sql", live),
+        "running": W.run_running_word_counts(lines, f"{scratch}/running", live),
+        "updates": W.run_word_total_updates(lines, f"{scratch}/updates", live),
+        "file": W.run_file_word_counts(lines.select("value", F.lit("/in/a.txt").alias("file_path")), f"{scratch}/file", live, watch_root="/in"),
+        "jdbc": W.run_jdbc_word_counts(lines, f"{scratch}/jdbc", live, f"jdbc:derby:{scratch}/db;create=true"),
+        "records": run_record_counts(records, f"{scratch}/records", live),
+        "blacklist": run_blacklist_filter(numbered, spark.createDataFrame([("a c",)], "name string"), f"{scratch}/blacklist", live),
+        "json": run_json_project(said, f"{scratch}/json", live),
+    }
+
+
+def test_every_live_job_is_read_while_it_runs_stopped_and_resumed(spark, scratch):
+    landing = f"{scratch}/in"
+    words = {"a": 2, "b": 1}
+    for text, words, lines, kept in (("a b a", {"a": 2, "b": 1}, 1, 1), ("a c", {"a": 3, "b": 1, "c": 1}, 2, 1)):
         _land(spark, [(text, T0)], landing)
-        W.run_running_word_counts(landed_rows(spark, landing, LINES), f"{scratch}/running", live)
-        stored = W.run_jdbc_word_counts(landed_rows(spark, landing, LINES), f"{scratch}/jdbc", live, url)
-        _drain_and_stop(spark)
-        assert {r["word"]: r["count"] for r in W.running_word_totals(spark, f"{scratch}/running").collect()} == expected
-        assert {r["word"]: r["wordcount"] for r in stored.collect()} == expected
+        jobs = _jobs(spark, landing, scratch)
+        for job in jobs.values():
+            job.catch_up()
+            assert job.query.isActive
+        for name, count in (("interval", "count"), ("sql", "total"), ("running", "count"), ("updates", "count"), ("file", "count"), ("jdbc", "wordcount")):
+            assert {r["word"]: r[count] for r in jobs[name].result().collect()} == words, name
+        assert sum(r["record_count"] for r in jobs["records"].result().collect()) == lines
+        assert jobs["blacklist"].result().count() == kept and jobs["json"].result().count() == lines
+        for job in jobs.values():
+            job.stop()
+            assert not job.query.isActive
+
+
+def test_running_totals_keep_few_versions(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/totals", keep=2)
+    for n in range(4):
+        table.write(spark.createDataFrame([(n,)], "n int"))
+    assert table.read().collect()[0]["n"] == 3
+    assert sorted(f for f in os.listdir(f"{scratch}/totals") if f.startswith("v=")) == ["v=3", "v=4"]
+
+
+def test_word_total_updates_emit_only_the_words_of_each_interval(spark, scratch):
+    landing, job = f"{scratch}/in", f"{scratch}/job"
+    second = [T0 + dt.timedelta(seconds=s) for s in range(30)]
+    # The interval from second 5 on is spread over two batches, and one line comes late.
+    batches = [[("hot " * 500 + "a", second[0]), ("a b", second[5])], [("a", second[6]), ("hot  b", second[12])], [("b", second[1]), ("c", second[20])]]
+    for rows in batches:
+        _land(spark, rows, landing)
+        got = W.run_word_total_updates(landed_rows(spark, landing, LINES), job, AVAILABLE_NOW).result()
+    rows = sorted(((r["batch_start"].replace(tzinfo=None) - T0).seconds, r["word"], r["count"]) for r in got.collect())
+    assert rows == [(0, "a", 1), (0, "hot", 500), (5, "a", 3), (5, "b", 1), (10, "", 1), (10, "b", 3), (10, "hot", 501), (20, "c", 1)]
 
 
 def test_batch_word_counts_do_not_carry_over(spark, scratch):
@@ -69,7 +113,7 @@ def test_batch_word_counts_do_not_carry_over(spark, scratch):
     _land(spark, [("a b a", T0)], landing)
     _land(spark, [("b c", T0 + dt.timedelta(seconds=5)), ("b", T0 + dt.timedelta(seconds=6))], landing)
     got = W.run_batch_word_counts(landed_rows(spark, landing, LINES), job, AVAILABLE_NOW, console_rows=0)
-    rows = {(r["batch_start"].replace(tzinfo=None), r["word"]): r["count"] for r in got.collect()}
+    rows = {(r["batch_start"].replace(tzinfo=None), r["word"]): r["count"] for r in got.result().collect()}
     later = T0 + dt.timedelta(seconds=5)
     assert rows == {(T0, "a"): 2, (T0, "b"): 1, (later, "b"): 2, (later, "c"): 1}
 
@@ -97,7 +141,7 @@ def test_two_jdbc_jobs_keep_their_rows(spark, scratch):
     _land(spark, [(f"a b a {long_word}", T0)], landing)
     results = [W.run_jdbc_word_counts(landed_rows(spark, landing, LINES), f"{scratch}/{job}", AVAILABLE_NOW, url) for job in ("one", "two")]
     for result in results:
-        assert {r["word"]: r["wordcount"] for r in result.collect()} == {"a": 2, "b": 1, long_word: 1}
+        assert {r["word"]: r["wordcount"] for r in result.result().collect()} == {"a": 2, "b": 1, long_word: 1}
 
 
 def _click_records(spark, n_days=3):
