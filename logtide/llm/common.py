@@ -1,14 +1,12 @@
-"""What the text operators share: white space, ASCII case, stored intermediate tables."""
+"""What the text operators share: white space, ASCII case, a split by id."""
 
 from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logtide.session import new_run_dir
-
 #: The six ASCII white-space characters, as a regular expression and as a plain string.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WHITE_SPACE_CHARS = " \t\n\x0b\x0c\r"
@@ -24,17 +22,6 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back.
-
-    Later steps then neither repeat the work nor depend on files of an
-    executor that may be lost.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def split_by_crc(id_col: str, parts: int, part: int) -> Column:
     """True where crc32 of the id as text leaves remainder ``part``; false for a null id."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % parts == part, F.lit(False))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm.common import WHITE_SPACE, stored, whole_text
+from logtide.llm.common import WHITE_SPACE, whole_text
+from logtide.operators.tables import stored
 from logtide.session import read_table
 
 

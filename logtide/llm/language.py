@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm.common import split_by_crc, stored, whole_text
+from logtide.llm.common import split_by_crc, whole_text
+from logtide.operators.tables import stored
 from logtide.session import read_table
 
 #: Hashed byte trigrams: 2 ** BITS counters.

@@ -11,9 +11,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtide.llm.common import stored
 from logtide.llm.list_ranking import AT_ONCE, steps_to_end
-from logtide.llm.running import XOR, running
+from logtide.operators.running import XOR, running
+from logtide.operators.tables import stored
 
 
 class Trie(NamedTuple):

@@ -12,7 +12,7 @@ import pytest
 
 from logtide.llm.list_ranking import steps_to_end
 from logtide.llm.prefix_trie import end_digests, prefix_trie
-from logtide.llm.running import XOR, running
+from logtide.operators.running import XOR, running
 
 KIND = "conv_id long, turn int, role string, text string, node string"
 
