@@ -139,9 +139,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: flo
     # One line for each dimension that occurs: how many blocks of vectors and groups of queries it has.
     dealt = rows.withColumn("d", F.size("v")).join(F.broadcast(sizes), "d")
     blocks, groups = F.ceil(F.col("n") / INDEXED), F.ceil(F.col("asked") / SENT)
-    to_one = lambda seed, many: F.pmod(F.xxhash64(F.lit(seed), "row"), many)
-    indexed = dealt.where("asked > 0").withColumn("block", to_one(1, blocks)).withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), groups - 1)))
-    asked = dealt.where("asks").withColumn("group", to_one(2, groups)).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+
+    def one_of(many: Column, seed: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), "row"), many)
+
+    indexed = dealt.where("asked > 0").withColumn("block", one_of(blocks, 1)).withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), groups - 1)))
+    asked = dealt.where("asks").withColumn("group", one_of(groups, 2)).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     kind = vectors.schema[id_col].dataType.simpleString()
 
     def search(both: pd.DataFrame) -> pd.DataFrame:
