@@ -40,3 +40,29 @@ def referer_host(referer) -> Column:
     r = F.regexp_replace(F.replace(_col(referer), F.lit("//"), F.lit("/")), r"/+\z", "")
     parts = split_keep_inner(r, "/")
     return F.when(F.size(parts) > 2, F.get(parts, 1)).otherwise(F.lit(""))
+
+
+def percent_decoded(text) -> Column:
+    """Form-encoded text: ``+`` is a space, ``%`` with two hex digits one byte of UTF-8.
+
+    Text with any other ``%``, or whose bytes are not valid UTF-8, is returned as it is.
+    """
+    raw = _col(text)
+    parts = F.split(F.replace(raw, F.lit("+"), F.lit(" ")), "%", -1)
+    coded = F.transform(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))), lambda p: F.concat(F.substring(p, 1, 2), F.hex(F.substring(p, 3, 1 << 30))))
+    decoded = F.unhex(F.concat(F.hex(F.get(parts, 0)), F.array_join(coded, ""))).cast("string")
+    return F.when(~raw.rlike("%(?![0-9A-Fa-f]{2})") & F.is_valid_utf8(decoded), decoded).otherwise(raw)
+
+
+def search_term(referer, names=("query", "wd", "q")) -> Column:
+    """What the referring page was searched for: the first query parameter that has one of ``names``, decoded.
+
+    The query is what follows the first ``?``, without a ``#`` part.  Names
+    are compared exactly; ``""`` when there is no such parameter or it has no value.
+    """
+    address = F.substring_index(_col(referer), "#", 1)
+    query = F.when(address.contains("?"), F.substring(address, F.locate("?", address) + 1, F.lit(1 << 30)))
+    named = F.filter(F.split(query, "&", -1), lambda p: F.substring_index(p, "=", 1).isin(*names))
+    first = F.get(named, 0)
+    value = F.when(first.contains("="), F.substring(first, F.locate("=", first) + 1, F.lit(1 << 30)))
+    return F.coalesce(percent_decoded(value), F.lit(""))

@@ -92,3 +92,9 @@ def millis_to_day(millis, zone: str = "UTC") -> Column:
 def millis_to_second(millis, zone: str = "UTC") -> Column:
     """Epoch milliseconds to ``yyyyMMddHHmmss`` in ``zone``."""
     return _digits(millis, zone, "yyyyMMddHHmmss", F.month, F.day, F.hour, F.minute, F.second)
+
+
+def epoch_day(millis) -> Column:
+    """Days from 1970-01-01 to the UTC day of epoch milliseconds, as BIGINT; for counting days between two times."""
+    ms = _col(millis)
+    return F.call_function("div", ms, F.lit(86_400_000)) - F.when(ms % 86_400_000 < 0, 1).otherwise(0)

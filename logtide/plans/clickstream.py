@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtide.functions.clicks import course_id_from_url, referer_host
+from logtide.functions.clicks import course_id_from_url, referer_host, search_term
 from logtide.functions.numbers import strict_int
 from logtide.functions.text import decode_utf8, split_keep_inner, strip_control
 from logtide.functions.times import compact_from_text, local_to_epoch_millis, parse_event_time
@@ -241,49 +241,19 @@ def decode_body_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return once_per_record(events.select(*RECORD_KEY, decode_body("body").alias("text")))
 
 
-def backfill_counters(records: DataFrame, out_root: str, *, url_prefix: str = "class") -> dict[str, str]:
-    """Rebuild both daily counter tables from a bounded history of click records.
+def search_terms(clicks: DataFrame, names=("query", "wd", "q")) -> DataFrame:
+    """Clicks per (course_id, term) of referred course clicks: what visitors had searched for.
 
-    The parse runs once: its narrow result is persisted and feeds the
-    quarantine (malformed lines), the course counter table and the search
-    counter table.  Counter tables are partitioned by ``day`` and written
-    with dynamic partition overwrite, so a re-run replaces exactly the days
-    it covers.  Returns the paths written.
+    ``names`` are the query parameters that hold a search term; clicks without one are left out.
     """
-    paths = {"course": f"{out_root}/course_clickcount", "search": f"{out_root}/course_search_clickcount", "rejects": f"{out_root}/rejects"}
-    parsed = parse_click_records(records, url_prefix=url_prefix).select(
-        *RECORD_KEY, F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw"), "reason", "time", "course_id", "referer", "ip", "status_code"
-    ).persist()
-    try:
-        once_per_record(rejected_records(parsed)).write.mode("overwrite").parquet(paths["rejects"])
-        keys = once_per_record(click_keys(parsed)).persist()
-        course, search = daily_counters(keys)
-        for name, table in (("course", course), ("search", search)):
-            (
-                table.repartition("day")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("day")
-                .parquet(paths[name])
-            )
-        keys.unpersist()
-    finally:
-        parsed.unpersist()
-    return paths
-
-
-def read_course_counters(spark: SparkSession, path: str) -> DataFrame:
-    """A course counter table written by :func:`backfill_counters`: (day, course_id, day_course, click_count)."""
-    schema = "course_id INT, day_course STRING, click_count BIGINT, day STRING"
-    return spark.read.schema(schema).parquet(path).select("day", "course_id", "day_course", "click_count")
-
-
-def clickstream_backfill_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the course and search counter tables from the whole click log; returns the course table."""
-    from logtide.session import new_run_dir
-
-    paths = backfill_counters(_records(spark, tables_dir), new_run_dir(spark, "clickstream_backfill"))
-    return read_course_counters(spark, paths["course"])
+    found = with_host(course_clicks(clicks)).where(F.col("host") != "").select("course_id", search_term("referer", names).alias("term"))
+    return found.where(F.col("term") != "").groupBy("course_id", "term").agg(F.count(F.lit(1)).alias("click_count"))
+
+
+def course_search_terms_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which search terms brought visitors to each course, over the whole click log."""
+    clicks = clean_clicks(parse_click_records(_records(spark, tables_dir)))
+    return search_terms(once_per_record(clicks.select(*RECORD_KEY, "course_id", "referer")))
 
 
 def counter_lookup_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

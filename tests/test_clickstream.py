@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from logtide.plans import clickstream as C
+from logtide.plans.click_archive import clickstream_backfill_from_tables
 from logtide.schemas import MESSAGE_RECORD
 from logtide.sources.messages import once_per_record
 from tests.compare import assert_same_rows
@@ -76,7 +77,7 @@ def test_replayed_records_count_once(spark):
         ("search", C.daily_search_clicks_from_tables, C.DAILY_SEARCH_CLICKS_SQL),
         ("millis", C.time_to_millis_from_tables, C.TIME_TO_MILLIS_SQL),
         ("lookup", C.counter_lookup_from_tables, C.COUNTER_LOOKUP_SQL),
-        ("backfill", C.clickstream_backfill_from_tables, C.DAILY_COURSE_CLICKS_SQL),
+        ("backfill", clickstream_backfill_from_tables, C.DAILY_COURSE_CLICKS_SQL),
         ("rejects-by-reason", C.click_rejects_by_reason_from_tables, C.CLICK_REJECTS_BY_REASON_SQL),
         ("urls", C.course_id_from_url_from_tables, C.COURSE_ID_FROM_URL_SQL),
         ("lines", C.message_value_from_tables, C.MESSAGE_VALUE_SQL),
