@@ -15,36 +15,57 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Batches whose deltas lie in one folder, so that readers list only the folders they need.
+SPAN = 100
+
+
 class BatchDeltaStore:
-    """Per-batch deltas of keyed measures under ``root``.
+    """Per-batch deltas of keyed measures under ``root``, in folders ``span=<n>/batch_id=<n>``.
 
     ``schema`` names the key and measure columns of a delta; ``keys`` are
     the columns the totals group by and ``measures`` the ones they sum.
+    A delta is written in at most ``files`` files; raise it where one batch
+    brings many millions of keys.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys, measures):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys, measures, files: int = 4):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
         self.measures = list(measures)
+        self.files = files
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.root}/span={batch_id // SPAN}/batch_id={batch_id}"
 
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
 
     def create(self) -> "BatchDeltaStore":
         """Make the store readable before any batch has arrived (an empty delta, batch -1)."""
-        self._empty().write.mode("overwrite").parquet(f"{self.root}/batch_id=-1")
+        self._empty().write.mode("overwrite").parquet(self._folder(-1))
         return self
 
     def write(self, delta: DataFrame, batch_id: int) -> None:
         """Replace batch ``batch_id``'s delta with ``delta`` (idempotent under replay)."""
-        delta.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+        delta.select(*[f.name for f in self.schema.fields]).coalesce(self.files).write.mode("overwrite").parquet(self._folder(batch_id))
 
     def deltas(self, after_batch: int | None = None, up_to_batch: int | None = None) -> DataFrame:
-        """All deltas with their ``batch_id``; the bounds prune whole batch folders."""
+        """All deltas with their ``batch_id``; the bounds prune whole batch folders.
+
+        With ``after_batch``, only folders that hold later batches are listed.
+        """
         with_batch = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
-        df = self.spark.read.schema(with_batch).parquet(self.root)
+        folders = [self.root]
+        if after_batch is not None:
+            root = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
+            files = root.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+            spans = [s.getPath().getName() for s in files.listStatus(root) if s.getPath().getName().startswith("span=")]
+            folders = [f"{self.root}/{s}" for s in spans if int(s[5:]) >= (after_batch + 1) // SPAN]
+            if not folders:
+                return self.spark.createDataFrame([], with_batch)
+        df = self.spark.read.schema(with_batch).option("basePath", self.root).parquet(*folders)
         if after_batch is not None:
             df = df.where(F.col("batch_id") > after_batch)
         if up_to_batch is not None:

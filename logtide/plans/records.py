@@ -12,7 +12,7 @@ from logtide.functions.records import format_records
 from logtide.operators.tables import bucketed_table
 from logtide.session import new_run_dir, read_table
 
-#: Number of buckets the all-types table is pre-split into.
+#: Buckets that the all-types table is split into unless more are asked for; a large table needs one per 100-200 MB.
 ALL_TYPES_BUCKETS = 5
 
 
@@ -21,10 +21,10 @@ def format_records_from_tables(spark: SparkSession, tables_dir: str, tag: str =
     return format_records(read_table(spark, tables_dir, "cell_puts").select("seq"), "seq", tag)
 
 
-def bucketed_table_sink_from_tables(spark: SparkSession, tables_dir: str, name: str = "all_types") -> DataFrame:
+def bucketed_table_sink_from_tables(spark: SparkSession, tables_dir: str, name: str = "all_types", buckets: int = ALL_TYPES_BUCKETS) -> DataFrame:
     """Store the all-types records as a table bucketed (and sorted) by key; read it back by name."""
     records = format_records_from_tables(spark, tables_dir)
-    return bucketed_table(records, name, new_run_dir(spark, name), "col0", ALL_TYPES_BUCKETS)
+    return bucketed_table(records, name, new_run_dir(spark, name), "col0", buckets)
 
 
 #: DuckDB check of the all-types records (narrowing wraps around as two's complement).

@@ -195,9 +195,14 @@ def accumulate(new: DataFrame, old: DataFrame) -> DataFrame:
 
 
 def upsert_by_key(old: DataFrame, new: DataFrame, key: str = "key") -> DataFrame:
-    """Rows of ``new`` plus the rows of ``old`` whose key ``new`` lacks (replace, not add)."""
-    cols = new.columns
-    return old.select(*cols).join(new.select(key), key, "left_anti").unionByName(new)
+    """Rows of ``new`` plus the rows of ``old`` whose key ``new`` lacks (replace, not add).
+
+    One grouping over both, so ``new`` is computed once.
+    """
+    cols = [c for c in new.columns if c != key]
+    row = F.struct(*cols).alias("row")
+    both = old.select(key, F.lit(0).alias("from_new"), row).union(new.select(key, F.lit(1), row))
+    return both.groupBy(key).agg(F.max_by("row", "from_new").alias("row")).select(key, "row.*").select(*new.columns)
 
 
 # ---------------------------------------------------------------- stored-table jobs

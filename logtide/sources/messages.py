@@ -64,6 +64,16 @@ def read_kafka_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame
     return spark.readStream.format("kafka").options(**options).load()
 
 
+def read_group_stream(spark: SparkSession, bootstrap_servers: str, topics: str, group_id: str, threads: int = 1, read=read_kafka_stream) -> DataFrame:
+    """Stream topics as the named consumer group, split for at least ``threads`` tasks.
+
+    The broker sees the group and can grant or meter it.  Which offsets have
+    been read is kept in the job's checkpoint, so a restart neither skips nor
+    repeats any.  ``read`` opens the stream from the options.
+    """
+    return read(spark, kafka_options(bootstrap_servers, subscribe=topics, group_id=group_id, min_partitions=threads))
+
+
 def read_kafka(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     """Read a bounded offset range of a topic as a table."""
     return spark.read.format("kafka").options(**options).load()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from logtide.sources.messages import agent_events_from_records, kafka_options
+from logtide.sources.messages import agent_events_from_records, kafka_options, read_group_stream
 from logtide.schemas import MESSAGE_RECORD
 from logtide.streaming.sources import socket_lines
 
@@ -22,6 +22,12 @@ def test_kafka_options_by_offset_and_group():
     assert assigned["assign"] == '{"course-access":[0,1]}'
 
 
+def test_group_name_and_partitions_reach_the_reader(spark):
+    opened = []
+    read_group_stream(spark, "b:9092", "course-access,app-events", "clicks", 16, read=lambda _, options: opened.append(options))
+    assert opened[0]["kafka.group.id"] == "clicks" and opened[0]["minPartitions"] == "16" and opened[0]["subscribe"] == "course-access,app-events"
+
+
 def test_kafka_options_need_exactly_one_subscription():
     with pytest.raises(ValueError):
         kafka_options("b:9092")

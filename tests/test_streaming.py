@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logtide.operators import counters
 from logtide.operators.counters import BatchDeltaStore, lookup_counters
 from logtide.operators.tables import VersionedTable
 from logtide.plans import clickstream as C
@@ -210,6 +211,18 @@ def test_compacted_totals_equal_summed_deltas(spark, scratch):
     assert got["a"] == 6 and got["k0"] == 0 + 2 + 4 and got["k1"] == 1 + 3 + 5
 
 
+def test_readers_list_only_folders_after_the_snapshot(spark, scratch, monkeypatch):
+    monkeypatch.setattr(counters, "SPAN", 3)
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    store = BatchDeltaStore(spark, f"{scratch}/store", schema, ["k"], ["n"], files=2).create()
+    for b in range(8):
+        store.write(spark.range(100).selectExpr("'a' AS k", "id AS n").repartition(9), b)
+    assert len([f for f in os.listdir(f"{scratch}/store/span=0/batch_id=1") if f.endswith(".parquet")]) == 2
+    store.compact(4)
+    assert {f.split("span=")[1][0] for f in store.deltas(after_batch=5).inputFiles()} == {"2"}
+    assert store.totals().collect()[0]["n"] == 8 * 4950 and store.deltas(after_batch=99).count() == 0
+
+
 def test_late_clicks_count_and_each_record_counts_once(spark, scratch):
     records = _click_records(spark)
     landing = f"{scratch}/in"
