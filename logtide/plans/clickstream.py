@@ -484,3 +484,14 @@ WITH h AS (SELECT day, host, CAST(sum(click_count) AS BIGINT) AS click_count FRO
 r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY click_count DESC, host) AS rank FROM h)
 SELECT day, CAST(rank AS INTEGER) AS rank, host, click_count FROM r WHERE rank <= 10
 """
+
+#: Search terms per course. A term with a ``%`` is decoded by rules that this statement leaves to the tests, so it covers those without.
+PLAIN_SEARCH_TERMS_SQL = f"""
+WITH r AS (
+  SELECT c.course_id, string_split(substr(split_part(c.referer, '#', 1), strpos(split_part(c.referer, '#', 1), '?') + 1), '&') AS params
+  FROM ({COURSE_CLICKS_SQL}) c JOIN ({REFERER_HOST_SQL}) h USING (topic, "partition", "offset")
+  WHERE h.host <> '' AND strpos(split_part(c.referer, '#', 1), '?') > 0
+), p AS (SELECT course_id, list_filter(params, lambda x: split_part(x, '=', 1) IN ('query', 'wd', 'q'))[1] AS param FROM r)
+SELECT course_id, replace(substr(param, strpos(param, '=') + 1), '+', ' ') AS term, count(*) AS click_count
+FROM p WHERE strpos(param, '=') BETWEEN 1 AND len(param) - 1 AND strpos(param, '%') = 0 GROUP BY 1, 2
+"""

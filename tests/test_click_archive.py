@@ -103,3 +103,8 @@ def test_audit_reports_only_differences(spark):
 def test_stored_tables_match_duckdb(spark, duck, tables_dir):
     assert_same_rows(clean_click_archive_from_tables(spark, tables_dir), duck, CLEAN_CLICK_ARCHIVE_SQL)
     assert_same_rows(counter_store_audit_from_tables(spark, tables_dir), duck, COUNTER_STORE_AUDIT_SQL)
+    duck.execute(f"CREATE OR REPLACE TEMP TABLE plain AS {C.PLAIN_SEARCH_TERMS_SQL}")
+    terms = {(r["course_id"], r["term"]): r["click_count"] for r in C.course_search_terms_from_tables(spark, tables_dir).collect()}
+    plain = {(course, term): n for course, term, n in duck.execute("SELECT course_id, term, click_count FROM plain").fetchall()}
+    # A term may also have been written with percent signs, which adds clicks to it.
+    assert plain and all(terms.get(key, 0) >= n for key, n in plain.items())
