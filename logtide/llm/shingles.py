@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -10,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.llm.common import whole_text
-from logtide.llm.components import connected_components
-from logtide.operators.tables import stored
-from logtide.session import read_table
+from logtide.llm.components import connected_components, local_components
+from logtide.operators.tables import bucketed_table, stored
+from logtide.session import new_run_dir, read_table
 
 WORDS = 5
 #: Documents are near when 100 * overlap >= PERCENT * union.
@@ -22,9 +24,9 @@ PER_SHARED = 48
 #: Counters that tell common shingles from rare ones, and the parts in which they are summed.
 COUNTERS, PARTS = 1 << 20, 64
 #: Bytes of text that are hashed at once, shingle columns multiplied at once, documents of a group compared at once.
-PIECE, COLUMNS, BLOCK = 1 << 21, 4096, 256
-#: Comparisons of whole groups with a few members each, before what is still apart is compared in pairs, and how many members.
-ROUNDS, HUBS = 3, 8
+PIECE, COLUMNS, BLOCK = 1 << 19, 4096, 256
+#: Members of each group that all others are compared with before blocks are.
+HUBS = 8
 FACTOR = 0x9E3779B97F4A7C15
 SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 BYTE_CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
@@ -129,14 +131,16 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     1. Equal sets are one set from here on, so copies cost nothing.
     2. Two near sets must share some of the rarest third of their shingles;
-       only that third is shuffled, and pairs that share too few are dropped.  Which are rare is read from counters
+       only that third is shuffled.  Which are rare is read from counters
        over all texts, of fixed size; they set the order only, so a wrong
        guess costs time and loses nothing.
     3. Of the sets that share such a shingle, all are compared with a few of
-       them, some times over, which joins most of a group of near copies.
-       Then those still in different components are compared in pairs, unless
-       their sizes alone rule it out.  Overlaps come from products of blocks of the incidence
-       matrix; only links leave a block.
+       them, which joins most of a group of near copies.
+    4. Sets still in different components are compared in blocks.  Two blocks
+       meet when they share enough rare shingles and have sets of fitting
+       sizes.  The overlaps of all their sets are then the product of their
+       incidence matrices, summed over blocks of shingles.  Only links that join
+       components leave a pair of blocks, never all pairs in it.
     """
     own = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
 
@@ -194,68 +198,94 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
             yield pd.DataFrame({"key": key[more], "own": own[more], "n": n[more], "at": at[more]})
 
     shared = stored(own.mapInPandas(rarest, "key long, own long, n int, at int").repartition("key").mapInPandas(held_twice, "key long, own long, n int, at int"), "shared-shingles")
-    # One text for each set that may have a near one; its block is a shingle it shares, so near sets mostly lie together.
+    # Near sets share several of these shingles, so a set that holds too few of them has no near one.
     lists = shared.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
-    blocks = shared.join(lists, "key").groupBy("own").agg(F.max(F.struct("size", "key")).alias("most"))
-    chunk = F.pmod(F.xxhash64("own"), F.ceil(F.col("most.size") / BLOCK))
-    wanted = texts.groupBy("own").agg(F.min("id").alias("id")).join(blocks.select("own", F.xxhash64("most.key", chunk).alias("block")), "own")
+    most = shared.join(lists, "key").groupBy("own", "n").agg(F.max(F.struct("size", "key")).alias("most"), F.count(F.lit(1)).alias("held"))
+    most = stored(most.where(F.col("held") >= 1 + F.floor(F.col("n") * PERCENT / 100 / PER_SHARED)).select("own", "most.size", "most.key"), "shingle-groups")
+    shared = stored(shared.join(most.select("own"), "own", "left_semi"), "shared-shingles")
+    wanted = texts.groupBy("own").agg(F.min("id").alias("id")).join(most.select("own"), "own")
 
     def to_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = list(shingle_sets(batch["text"].tolist()))
-            # An id may have other rows with other texts.
-            right = [len(s) > 0 and fingerprint(s) == own for s, own in zip(found, batch["own"], strict=True)]
-            yield pd.DataFrame({"own": batch["own"], "block": batch["block"], "shingles": [s.tobytes() for s in found]})[right]
-
-    sets = stored(own.join(wanted, "id").select("own", "block", "text").mapInPandas(to_sets, "own long, block long, shingles binary"), "shingle-sets")
-    place = sets.select("own", "block")
+            for at in range(0, len(batch), 1000):
+                part = batch.iloc[at : at + 1000]
+                found = list(shingle_sets(part["text"].tolist()))
+                # An id may have other rows with other texts.
+                right = [len(s) > 0 and fingerprint(s) == own for s, own in zip(found, part["own"], strict=True)]
+                yield pd.DataFrame({"own": part["own"], "shingles": [s.tobytes() for s in found]})[right]
+
+    # Stored by set, so that joins with it move the few sets asked for and not all.
+    spark, name = docs.sparkSession, f"shingle_sets_{uuid4().hex}"
+    many = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sets = own.join(wanted, "id").select("own", "text").mapInPandas(to_sets, "own long, shingles binary")
+    sets = bucketed_table(sets.repartition(many, "own"), name, new_run_dir(spark, "shingle-sets"), "own", many)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([*batches, pd.DataFrame()])
-        for _, group in rows.groupby("pair") if len(rows) else ():
-            held = group[group["shingles"].notna()]
-            number = {own: i for i, own in enumerate(held["a"])}
-            product = overlaps([np.frombuffer(s, np.uint64) for s in held["shingles"]])
-            asked = group[group["shingles"].isna()]
-            a, b = (asked[c].map(number).to_numpy(int) for c in ("a", "b"))
-            size, both = np.diag(product), product[a, b]
-            yield asked.loc[100 * both >= PERCENT * (size[a] + size[b] - both), ["a", "b"]]
-
-    def links(pairs: DataFrame, name: str) -> DataFrame:
-        """Those of the pairs ``a``, ``b`` that link."""
-        put = pairs.join(place.select(F.col("own").alias("a"), F.col("block").alias("x")), "a").join(place.select(F.col("own").alias("b"), F.col("block").alias("y")), "b")
-        put = stored(put.select(F.xxhash64(F.least("x", "y"), F.greatest("x", "y")).alias("pair"), "a", "b"), "shingle-pairs")
-        needed = put.select("pair", "a").union(put.select("pair", "b")).distinct()
-        held = needed.join(sets.select(F.col("own").alias("a"), "shingles"), "a").select("pair", "a", F.lit(0).cast("long").alias("b"), "shingles")
-        asked = put.select("pair", "a", "b", F.lit(None).cast("binary").alias("shingles"))
-        return stored(held.union(asked).repartition("pair").mapInPandas(compare, "a long, b long"), name)
+        """Links that join the components of the sets of each pair of blocks."""
+        waiting = pd.DataFrame()
+        for batch in chain(batches, [None]):
+            rows = waiting if batch is None else pd.concat([waiting, batch])
+            if rows.empty:
+                continue
+            # Rows come sorted by pair; the last pair may go on in the next batch.
+            whole = rows if batch is None else rows[rows["pair"] != rows["pair"].iloc[-1]]
+            waiting = rows.iloc[len(whole) :]
+            a_side, b_side = [], []
+            for _, group in whole.groupby("pair", sort=False):
+                product = overlaps([np.frombuffer(s, np.uint64) for s in group["shingles"]])
+                size = np.diag(product)
+                near = 100 * product >= PERCENT * (size[:, None] + size - product)
+                a, b = np.nonzero(np.triu(near, 1))
+                root = local_components(a, b, len(group))
+                names = group["own"].to_numpy()
+                joined = root != np.arange(len(group))
+                a_side.append(names[joined])
+                b_side.append(names[root[joined]])
+            if a_side:
+                yield pd.DataFrame({"a": np.concatenate(a_side), "b": np.concatenate(b_side)})
+
+    def links(members: DataFrame) -> DataFrame:
+        """Links among the sets ``own`` of each ``pair``."""
+        sent = members.distinct().join(sets, "own").select("pair", "own", "shingles")
+        return stored(sent.repartition("pair").sortWithinPartitions("pair").mapInPandas(compare, "a long, b long"), "shingle-links")
+
+    def apart(label: DataFrame | None) -> DataFrame:
+        """The shingles that sets of different components share."""
+        marked = shared.withColumn("component", F.col("own")) if label is None else shared.join(label, "own", "left").withColumn("component", F.coalesce("component", "own"))
+        open_ = marked.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
+        return stored(marked.join(open_, "key"), "shingles-apart")
 
+    # The same few sets are chosen under every shingle that they hold; each is sent to those it may be near.
+    rows = apart(None)
+    chosen = [F.min(F.struct(F.xxhash64(F.lit(k), "own").alias("h"), F.struct(F.col("own").alias("hub"), F.col("n").alias("m"), F.col("at").alias("hub_at")).alias("hub"))).alias(f"hub{k}") for k in range(HUBS)]
+    hubs = rows.groupBy("key").agg(*chosen).select("key", F.inline(F.array_distinct(F.array(*[f"hub{k}.hub" for k in range(HUBS)]))))
     # What two sets can still share from this shingle on, with those that they may share before it, must make them near.
-    fits = 7 * (F.least(F.col("n") - F.col("at"), F.col("m") - F.col("other_at")) + F.floor(F.least("n", "m") / PER_SHARED)) >= 3 * (F.col("n") + F.col("m"))
-    found, label = None, None
-    for turn in range(ROUNDS + 1):
-        own_label = F.col("own") if label is None else F.coalesce("component", "own")
-        marked = (shared if label is None else shared.join(label, "own", "left")).withColumn("component", own_label)
-        open_ = marked.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-        apart = stored(marked.join(open_, "key"), "shingles-apart")
-        if turn and apart.isEmpty():
-            break
-        other = apart.select("key", F.col("own").alias("b"), F.col("n").alias("m"), F.col("at").alias("other_at"), F.col("component").alias("other"))
-        if turn < ROUNDS:
-            # The same few sets are chosen under every shingle that they hold.
-            hubs = [F.min(F.struct(F.xxhash64(F.lit(turn * HUBS + k), "b").alias("h"), F.struct("b", "m", "other_at", "other").alias("hub"))).alias(f"hub{k}") for k in range(HUBS)]
-            other = other.groupBy("key").agg(*hubs).select("key", F.inline(F.array_distinct(F.array(*[f"hub{k}.hub" for k in range(HUBS)]))))
-            once = F.col("own") != F.col("b")
-        else:
-            apart = apart.where(7 * (F.col("n") - F.col("at") + F.floor(F.col("n") / PER_SHARED)) >= 6 * F.col("n"))
-            once = F.struct("n", "own") < F.struct(F.col("m").alias("n"), F.col("b").alias("own"))
-        pairs = apart.join(other, "key").where((F.col("component") != F.col("other")) & once & fits)
-        # In the last turn this counts all rare shingles that a pair shares; a near pair passed over before is found there.
-        pairs = pairs.groupBy(F.least("own", "b").alias("a"), F.greatest("own", "b").alias("b")).agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("n", "m")).alias("n"))
-        pairs = pairs.where(F.col("shared") >= 1 + F.floor(F.col("n") / PER_SHARED)).select("a", "b")
-        new = links(pairs, "shingle-links")
-        found = new if found is None else found.union(new)
-        label = connected_components(found).withColumnRenamed("id", "own")
+    fits = 7 * (F.least(F.col("n") - F.col("at"), F.col("m") - F.col("hub_at")) + F.floor(F.least("n", "m") / PER_SHARED)) >= 3 * (F.col("n") + F.col("m"))
+    pairs = rows.join(hubs, "key").where((F.col("own") != F.col("hub")) & fits).groupBy("own", "hub").agg(F.count(F.lit(1)).alias("held"), F.min(F.least("n", "m")).alias("least"))
+    pairs = pairs.where(F.col("held") >= 1 + F.floor(F.col("least") / PER_SHARED))
+    pairs = stored(pairs.select("hub", "own"), "shingle-pairs")
+    dealt = F.pmod(F.xxhash64("own"), F.ceil(F.col("near") / BLOCK))
+    pairs = pairs.join(pairs.groupBy("hub").agg(F.count(F.lit(1)).alias("near")), "hub").select("hub", "own", F.xxhash64("hub", dealt).alias("pair"))
+    found = links(pairs.select("pair", "own").union(pairs.select("pair", "hub")))
+    label = stored(connected_components(found).withColumnRenamed("id", "own"), "shingle-components")
+
+    # Large components get blocks of their own, so that those blocks need not meet each other.
+    rows = apart(label)
+    large = label.groupBy("component").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") >= BLOCK).select("component", F.lit(True).alias("large"))
+    chunk = F.pmod(F.xxhash64("own"), F.ceil(F.col("size") / BLOCK))
+    placed = rows.select("own", "n", "component").distinct().join(large, "component", "left").join(most.withColumnRenamed("key", "group"), "own")
+    placed = stored(placed.select("own", "n", "component", F.xxhash64("group", F.when(F.col("large"), F.col("component")), chunk).alias("block")), "shingle-blocks")
+    blocks = placed.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least"), F.max("n").alias("most"))
+    held = stored(rows.select("key", "own").join(placed.select("own", "block"), "own").select("key", "block").distinct(), "block-shingles")
+    meeting = held.join(held.withColumnRenamed("block", "other"), "key").where("block <= other").groupBy("block", "other").agg(F.count(F.lit(1)).alias("held"))
+    meeting = meeting.join(blocks, "block").join(blocks.toDF("other", "other_low", "other_high", "other_least", "other_most"), "other")
+    apart_ = (F.col("low") != F.col("high")) | (F.col("other_low") != F.col("other_high")) | (F.col("low") != F.col("other_low"))
+    sizes = (100 * F.col("most") >= PERCENT * F.col("other_least")) & (100 * F.col("other_most") >= PERCENT * F.col("least"))
+    enough = F.col("held") >= 1 + F.floor(F.greatest("least", "other_least") * PERCENT / 100 / PER_SHARED)
+    meeting = stored(meeting.where(apart_ & sizes & enough).select(F.xxhash64("block", "other").alias("pair"), F.explode(F.array_distinct(F.array("block", "other"))).alias("block")), "meeting-blocks")
+    found = found.union(links(meeting.join(placed.select("own", "block"), "block").select("pair", "own")))
+    label = connected_components(found).withColumnRenamed("id", "own")
+    spark.sql(f"DROP TABLE {name}")
     # From sets back to ids: the smallest id of each component.
     joined = texts.where("n > 0").join(label, "own", "left").withColumn("component", F.coalesce("component", "own"))
     smallest = joined.groupBy("component").agg(F.min("id").alias("component_id"))

@@ -3,6 +3,7 @@
 import random
 import re
 
+from logtide.llm import shingles
 from logtide.llm.shingles import near_duplicate_texts, near_duplicates_from_tables
 from logtide.session import read_table
 
@@ -52,5 +53,24 @@ def test_small_rows(spark):
     assert got == expected(rows)
 
 
+def test_groups_of_many_blocks(spark, monkeypatch):
+    """Near copies, texts that are almost near to them, and texts of one shared passage, over many small blocks."""
+    monkeypatch.setattr(shingles, "BLOCK", 8)
+    monkeypatch.setattr(shingles, "HUBS", 1)
+    draw = random.Random(9)
+    base = [f"w{draw.randrange(900)}" for _ in range(150)]
+    rows = []
+    for i in range(260):
+        words = list(base)
+        # Each changed word takes five shingles with it: few changes are near, about seven are at the limit.
+        for _ in range(draw.choice([1, 2, 3, 6, 7, 8, 9])):
+            words[draw.randrange(len(words))] = f"v{draw.randrange(10**6)}"
+        rows.append((i, " ".join(words)))
+    rows += [(1000 + i, " ".join([f"u{i}x{k}" for k in range(draw.randrange(60))] + base[20:80])) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicate_texts(docs).collect()}
+    assert got == expected(rows) and len({c for _, c in got.values()}) > 20
+
+
 def test_no_documents(spark):
     assert near_duplicate_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
