@@ -20,8 +20,10 @@ SPACE = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Words whose ids one Python worker remembers; past this it starts anew.
 REMEMBERED = 400_000
-#: Words of equal length that advance together.
-WORDS = 20_000
+#: Words of equal length that advance together, and characters that they have at most.
+WORDS, CHARACTERS = 20_000, 1 << 19
+#: Pairs of pieces that are remembered with whether they fit.
+JUDGED = 1 << 21
 NONE, UNKNOWN = -1, -2
 
 
@@ -57,7 +59,7 @@ class PieceModel:
         keys = np.array([np.add.reduce((c + np.uint64(1)) * BASE ** np.arange(len(c) - 1, -1, -1, dtype=np.uint64)) for c in codes], np.uint64)
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], np.array(self.made)[order]
-        self.pairs: dict[int, bool] = {}
+        self.judged, self.fits = np.full(JUDGED, NONE), np.zeros(JUDGED, bool)
 
     def _learn_merges(self, normal: list[int]) -> None:
         """Find which two pieces each piece is merged from; a piece that no merge reaches is never used."""
@@ -102,14 +104,16 @@ class PieceModel:
         return True
 
     def fit(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
-        """Which of ``piece`` may follow ``before``; each new pair is judged once."""
+        """Which of ``piece`` may follow ``before``; judged pairs are remembered."""
         size = len(self.text)
         pairs, place = np.unique(before.astype(np.int64) * size + piece, return_inverse=True)
-        listed = pairs.tolist()
-        for pair in listed:
-            if pair not in self.pairs:
-                self.pairs[pair] = self.stay_apart(*divmod(pair, size))
-        return np.fromiter(map(self.pairs.__getitem__, listed), bool, len(listed))[place]
+        # Each pair has one slot in a table of fixed size, which a later pair may take over.
+        slot = (pairs * 2_654_435_761 >> 8) % JUDGED
+        fits = self.fits[slot]
+        for i in np.flatnonzero(self.judged[slot] != pairs).tolist():
+            fits[i] = self.stay_apart(*divmod(int(pairs[i]), size))
+        self.judged[slot], self.fits[slot] = pairs, fits
+        return fits[place]
 
     def segment(self, words: list[str]) -> list[list[int]]:
         """Ids of words of equal length, all advanced one character at a time.
@@ -163,7 +167,7 @@ class PieceEncoder:
         for w in set().union(*words) - self.known.keys():
             equal[len(w)].append(w)
         for length, same in equal.items():
-            step = max(1, min(WORDS, (1 << 22) // length))
+            step = max(1, min(WORDS, CHARACTERS // length))
             for at in range(0, len(same), step):
                 for word, ids in zip(same[at : at + step], self.model.segment(same[at : at + step]), strict=True):
                     self.known[word] = np.array(ids, np.int32).tobytes()
