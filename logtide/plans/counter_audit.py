@@ -9,7 +9,6 @@ from logtide.functions.numbers import strict_long
 from logtide.plans.cells import CELL, CELL_UPSERT_SQL, latest_cells
 from logtide.plans.clickstream import DAILY_COURSE_CLICKS_SQL, DAILY_SEARCH_CLICKS_SQL, click_keys, parse_click_records
 from logtide.plans.telemetry import DAILY_APP_METRICS_SQL, daily_app_metrics_of, flatten_items, parse_app_records, valid_messages
-from logtide.schemas import RECORD_KEY
 from logtide.session import read_table, table_path
 from logtide.sources.messages import once_per_record, read_record_files
 
