@@ -39,6 +39,39 @@ def test_links_equal_all_pairs(spark, monkeypatch, tree):
     assert got == all_pairs(rows, 0.95)
 
 
+@pytest.mark.parametrize("leaf", [2, 128])
+def test_trees_lose_no_link(monkeypatch, leaf):
+    monkeypatch.setattr(module, "LEAF", leaf)
+    draw = np.random.default_rng(leaf)
+    near = draw.normal(size=6) + draw.normal(size=(900, 6)) * 0.05
+    x, y = (module.unit(np.concatenate([near[k::2], draw.normal(size=(700, 6)), near[:1].repeat(3, axis=0)])) for k in range(2))
+    tree, other = module.cover_tree(x), module.cover_tree(y)
+    assert tree.children
+    for right, tree_right in ((x, tree), (y, other)):
+        found, taken_whole = np.zeros((len(x), len(right)), int), 0
+        for i, j, linked in module.linked(x, right, tree, tree_right, 0.95):
+            found[np.ix_(i, j)] += 1 if linked is None else linked
+            taken_whole += len(i) * len(j) if linked is None else 0
+        assert (found == (x @ right.T >= 0.95)).all()
+        assert taken_whole > 100_000
+
+
+def test_text_ids_and_rows_without_id(spark):
+    rows = [("b", [1.0, 0.1]), ("a", [1.0, 0.0]), ("c", [0.0, 1.0]), (None, [1.0, 0.0]), ("d", None)]
+    got = {tuple(r) for r in module.near_vectors(spark.createDataFrame(rows, "vec_id string, embedding array<double>")).collect()}
+    assert got == {("a", 1, "a", True), ("b", 1, "a", False), ("c", 0, "c", True), (None, 0, None, True), ("d", 0, "d", True)}
+
+
+def test_a_large_group_of_near_copies(spark):
+    draw = np.random.default_rng(8)
+    vectors = [(i, (np.eye(8)[0] + draw.normal(size=8) * 0.01).tolist()) for i in range(3000)] + [(5000 + i, draw.normal(size=8).tolist()) for i in range(50)]
+    got = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in module.near_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<double>")).collect()}
+    x = module.unit([v for _, v in vectors])
+    links = (x @ x.T >= 0.95).sum(axis=1) - 1
+    assert [got[i][0] for i, _ in vectors] == links.tolist()
+    assert {got[i][1] for i in range(3000)} == {0}
+
+
 def test_no_vectors(spark):
     assert module.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
