@@ -1,12 +1,17 @@
 """All-types records, binding to a record type, console output and schema discovery."""
 
 import datetime as dt
+import os
+import time
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logtide.functions.records import format_records
 from logtide.operators.schema import conform
+from logtide.operators.tables import stored
 from logtide.plans.telemetry import infer_message_schema
 from logtide.schemas import MESSAGE_RECORD, PERSON
 from logtide.streaming.runner import AVAILABLE_NOW
@@ -45,3 +50,22 @@ def test_infer_message_schema(spark):
     rows = [(None, bytearray(b'{"time": 1, "data": [{"flows": 2}]}'), "t", 0, 0, t0, 0), (None, bytearray(b"not json"), "t", 0, 1, t0, 0)]
     schema = infer_message_schema(spark.createDataFrame(rows, MESSAGE_RECORD)).collect()[0]["schema"]
     assert schema.startswith("OBJECT<") and "time: BIGINT" in schema and "flows: BIGINT" in schema
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    """Once the rows are stored, the shuffles that made them take no disk space."""
+    folder = Path(os.environ.get("SPARK_LOCAL_DIRS") or spark.sparkContext.getConf().get("spark.local.dir", "/tmp"))
+    counts = spark.range(10_000).groupBy((F.col("id") % 100).alias("k")).count()
+
+    def left_by(write) -> set[Path]:
+        before = set(folder.glob("blockmgr-*/*/shuffle_*.data"))
+        write()
+        for _ in range(50):
+            left = set(folder.glob("blockmgr-*/*/shuffle_*.data")) - before
+            if not left:
+                break
+            time.sleep(0.1)
+        return left
+
+    assert left_by(lambda: counts.write.format("noop").mode("overwrite").save())
+    assert not left_by(lambda: stored(counts, "counts"))
