@@ -2,6 +2,9 @@
 
 import random
 import re
+from pathlib import Path
+
+import numpy as np
 
 from logtide.llm import shingles
 from logtide.llm.shingles import near_duplicate_texts, near_duplicates_from_tables
@@ -74,3 +77,39 @@ def test_groups_of_many_blocks(spark, monkeypatch):
 
 def test_no_documents(spark):
     assert near_duplicate_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_disk_space(spark, monkeypatch):
+    """However many hubs a text has, its set is sent to the nearest few, and no set stays on disk."""
+    sent, write = [], shingles.stored
+
+    def counted(df, name):
+        result = write(df, name)
+        if name == "shingle-pairs":
+            sent.append(result.groupBy("own").count().agg({"count": "max"}).first()[0])
+        return result
+
+    monkeypatch.setattr(shingles, "stored", counted)
+    # Words made up for this test.
+    draw = random.Random(3)
+    base = [f"w{k}" for k in range(200)]
+    rows = []
+    for i in range(80):
+        words = list(base)
+        for _ in range(4):
+            words[draw.randrange(len(words))] = f"v{draw.randrange(10**6)}"
+        rows.append((i, " ".join(words)))
+    before = {t.name for t in spark.catalog.listTables()}
+    warehouse = Path(spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:"))
+    folders = set(warehouse.glob("shingle_sets_*"))
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicate_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == expected(rows)
+    assert sent == [shingles.NEAREST]
+    assert {t.name for t in spark.catalog.listTables()} == before and set(warehouse.glob("shingle_sets_*")) == folders
+
+
+def test_packed_sets():
+    for n in (1, 2, 900):
+        own = np.unique(np.append(np.random.default_rng(n).integers(0, 1 << 63, n - 1, np.uint64), np.uint64(2**64 - 1)))
+        assert (shingles.unpacked_set(shingles.packed_set(own)) == own >> np.uint64(8)).all()
+        assert len(shingles.packed_set(own)) == 7 * len(own)
