@@ -19,7 +19,7 @@ from logtide.streaming.blacklist import run_blacklist_filter
 from logtide.streaming.clickstream import ClickCounterStores, click_counter_handler, run_click_counters
 from logtide.streaming.records import run_record_counts
 from logtide.streaming.runner import AVAILABLE_NOW, processing_time
-from logtide.streaming.sources import landed_rows
+from logtide.streaming.sources import folder_lines, landed_rows
 from logtide.streaming.telemetry import AppCounterStores, app_counter_handler
 
 LINES = T.StructType([T.StructField("value", T.StringType()), T.StructField("arrived", T.TimestampType())])
@@ -41,6 +41,16 @@ def _land(spark, rows, folder):
     spark.createDataFrame(rows, LINES).coalesce(1).write.mode("append").parquet(folder)
 
 
+def test_small_files_share_a_batch(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    for i in range(12):
+        with open(f"{scratch}/in/{i}.txt", "w") as file:
+            file.write("a b a\n")
+    job = W.run_file_word_counts(folder_lines(spark, f"{scratch}/in"), f"{scratch}/job", AVAILABLE_NOW, watch_root=f"{scratch}/in")
+    assert {(r["file_name"], r["word"], r["count"]) for r in job.result().collect()} == {(f"{i}.txt", w, n) for i in range(12) for w, n in (("a", 2), ("b", 1))}
+    assert job.query.lastProgress["batchId"] <= 1
+
+
 def test_running_word_counts_survive_restart(spark, scratch):
     landing, job = f"{scratch}/in", f"{scratch}/job"
     _land(spark, [("a b a", T0)], landing)
