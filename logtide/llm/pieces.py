@@ -35,6 +35,19 @@ def find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray
     return np.where(keys[at] == wanted, values[at], NONE)
 
 
+def plain_pieces(lib) -> list[bytes]:
+    """The bytes that each piece of a model stands for."""
+    texts = [lib.id_to_piece(i) for i in range(lib.get_piece_size())]
+    plain = [b"" if lib.is_control(i) else (bytes([int(t[3:5], 16)]) if lib.is_byte(i) else t.replace(SPACE, " ").encode()) for i, t in enumerate(texts)]
+    plain[lib.unk_id()] = " ⁇ ".encode()
+    return plain
+
+
+def decoded(plain: list[bytes], ids: np.ndarray) -> str:
+    """The text of these ids, without the space put before it when it was encoded."""
+    return b"".join(map(plain.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
+
+
 class PieceModel:
     """What encoding and decoding need of a model: pieces, merge ranks and how each piece is put together."""
 
@@ -51,8 +64,7 @@ class PieceModel:
             raise ValueError("pieces that reach over the start of a word are not supported")
         self.score = np.array([lib.get_score(i) for i in ids])
         self.unknown = lib.unk_id()
-        self.plain = [b"" if i in control else (bytes([int(t[3:5], 16)]) if lib.is_byte(i) else t.replace(SPACE, " ").encode()) for i, t in enumerate(self.text)]
-        self.plain[self.unknown] = " ⁇ ".encode()
+        self.plain = plain_pieces(lib)
         self._learn_merges(normal)
         self.longest = max(len(self.text[i]) for i in normal)
         codes = [np.array([ord(c) for c in self.text[i]], np.uint64) for i in self.made]
@@ -174,8 +186,7 @@ class PieceEncoder:
         return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), np.int32) for w in words]
 
     def decode(self, ids: np.ndarray) -> str:
-        """The text of these ids, without the space put before it when it was encoded."""
-        return b"".join(map(self.model.plain.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
+        return decoded(self.model.plain, ids)
 
 
 def piece_encoder(model: bytes) -> PieceEncoder:
@@ -208,9 +219,12 @@ def decode_pieces(rows: DataFrame, model_file: str, ids_col: str = "ids", text_c
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = piece_encoder(model)
+        import sentencepiece
+
+        # The merges, which take most of an encoder's memory, are not needed here.
+        plain = plain_pieces(sentencepiece.SentencePieceProcessor(model_proto=model))
         for ids in batches:
-            yield pd.Series([None if x is None else encoder.decode(x) for x in ids], dtype=object)
+            yield pd.Series([None if x is None else decoded(plain, x) for x in ids], dtype=object)
 
     return rows.withColumn(text_col, decode(ids_col))
 
