@@ -48,8 +48,12 @@ class BatchDeltaStore:
         return self
 
     def write(self, delta: DataFrame, batch_id: int) -> None:
-        """Replace batch ``batch_id``'s delta with ``delta`` (idempotent under replay)."""
-        delta.select(*[f.name for f in self.schema.fields]).coalesce(self.files).write.mode("overwrite").parquet(self._folder(batch_id))
+        """Replace batch ``batch_id``'s delta with ``delta`` (idempotent under replay).
+
+        The delta's rows are shuffled to its files, so that the work that makes
+        them keeps all its tasks, however few files it ends in.
+        """
+        delta.select(*[f.name for f in self.schema.fields]).repartition(self.files).write.mode("overwrite").parquet(self._folder(batch_id))
 
     def deltas(self, after_batch: int | None = None, up_to_batch: int | None = None) -> DataFrame:
         """All deltas with their ``batch_id``; the bounds prune whole batch folders.

@@ -1,9 +1,12 @@
 """Streaming jobs: replay safety, restarts, publish cadence, and stream-equals-batch on built inputs."""
 
 import datetime as dt
+import glob
 import json
 import os
 
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +40,18 @@ def test_counter_store_replay_and_absent_keys(spark, scratch):
     assert got == {"k": 17, "missing": 0}
 
 
+def test_a_delta_in_few_files_is_made_by_all_tasks(spark, scratch):
+    def task(rows):
+        for _ in rows:
+            pass
+        yield pd.DataFrame({"task": [TaskContext.get().partitionId()]})
+
+    store = BatchDeltaStore(spark, f"{scratch}/store", T.StructType([T.StructField("task", T.LongType())]), ["task"], [], files=2).create()
+    store.write(spark.range(0, 80, 1, 8).mapInPandas(task, "task long"), 0)
+    assert sorted(r["task"] for r in store.deltas().collect()) == list(range(8))
+    assert len(glob.glob(f"{scratch}/store/span=0/batch_id=0/*.parquet")) <= 2
+
+
 def _land(spark, rows, folder):
     spark.createDataFrame(rows, LINES).coalesce(1).write.mode("append").parquet(folder)
 
