@@ -47,10 +47,10 @@ def distinct_records(records: DataFrame, dedupe: str | None = "exact") -> DataFr
     """Drop records already seen in earlier batches (same topic, partition and offset).
 
     ``"exact"`` remembers every record key (right for any order; state grows
-    with the stream, so use the RocksDB state store).  There is no watermark, so a
-    late record is never dropped.  ``None`` skips the step: right for Spark's
-    Kafka source, which never delivers an offset twice (a replayed
-    micro-batch is absorbed by the sinks' per-batch overwrite).
+    with the stream, on disk: see :data:`logtide.streaming.runner.STATE_STORE`).
+    There is no watermark, so a late record is never dropped.  ``None`` skips
+    the step: right for Spark's Kafka source, which never delivers an offset
+    twice (a replayed micro-batch is absorbed by the sinks' per-batch overwrite).
     """
     if dedupe is None:
         return records

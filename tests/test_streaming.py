@@ -52,6 +52,24 @@ def test_a_delta_in_few_files_is_made_by_all_tasks(spark, scratch):
     assert len(glob.glob(f"{scratch}/store/span=0/batch_id=0/*.parquet")) <= 2
 
 
+def test_streams_keep_state_on_disk_unless_the_session_names_a_store(spark, scratch):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    row = (None, b"x", "t", 0, 1, T0, 0)
+    spark.createDataFrame([row, row], MESSAGE_RECORD).coalesce(1).write.parquet(f"{scratch}/in")
+
+    def kinds(job):
+        counts = run_record_counts(stream_record_files(spark, f"{scratch}/in"), f"{scratch}/{job}", AVAILABLE_NOW).result()
+        assert [r["record_count"] for r in counts.collect()] == [1]
+        return {os.path.splitext(f)[1] for f in glob.glob(f"{scratch}/{job}/checkpoint/state/0/*/*")}
+
+    assert ".zip" in kinds("default") and spark.conf.get(provider, None) is None
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        assert ".delta" in kinds("named")
+    finally:
+        spark.conf.unset(provider)
+
+
 def _land(spark, rows, folder):
     spark.createDataFrame(rows, LINES).coalesce(1).write.mode("append").parquet(folder)
 
