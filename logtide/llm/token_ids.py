@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import sys
+from collections.abc import Iterator
 from types import ModuleType
 
 import numpy as np
 
 #: Words whose ids one Python worker remembers at least, while they are in use; it never holds more than twice as many.
 REMEMBERED = 500_000
-#: Plain letters and then plain punctuation: two tokens' worth of text that is encoded apart anyway.
-STEM = re.compile(rb"([a-z]+)([!\"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~]+)")
+#: Letters and then plain punctuation: two tokens' worth of text that is encoded apart anyway.
+STEM = re.compile(r"([^\W\d_]+)([!\"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~]+)")
+#: Words of letters that are encoded as one text.
+JOINED = 200
 
 
 class WordIds:
@@ -28,21 +32,47 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        # Where the tokenizer marks the last token of a word, words that are encoded together can be told apart again.
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if suffix:
+            self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
+    def _new_ids(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids.  Words of letters alone are encoded together, which costs half as much."""
+        alone = []
+        letters = [w for w in words if w.lower().isalpha()] if self.ends.any() else []
+        chunks = [letters[at : at + JOINED] for at in range(0, len(letters), JOINED)]
+        for chunk, found in zip(chunks, self.tokenizer.encode_batch_fast([" ".join(c) for c in chunks], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, "<u4")
+            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            if len(ends) == len(chunk):
+                raw = ids.tobytes()
+                yield from zip(chunk, (raw[a:b] for a, b in zip([0, *ends], ends)), strict=True)
+            else:
+                alone += chunk
+        alone += set(words).difference(letters)
+        for word, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
+            yield word, np.array(found.ids, "<u4").tobytes()
+
     def _learn(self, words: set[bytes]) -> None:
         if len(self.known) > REMEMBERED:
             self.older, self.known = self.known, {}
         again = words & self.older.keys()
         self.known.update((w, self.older[w]) for w in again)
-        words -= again
-        parts = {w: m.groups() for w in words if (m := STEM.fullmatch(w)) and b"<|" not in w}
-        new = [w for w in ({p for pair in parts.values() for p in pair} | (words - parts.keys())) if w not in self.known]
+        parts, new = {}, set()
+        for raw in words - again:
+            word = raw.decode()
+            if (m := STEM.fullmatch(word)) and m[1].lower().isalpha() and b"<|" not in raw:
+                parts[raw] = pair = m[1].encode(), m[2].encode()
+                new.update(w for w, p in zip(m.groups(), pair) if p not in self.known)
+            else:
+                new.add(word)
+        new = list(new)
         for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            for word, found in zip(some, self.tokenizer.encode_batch([w.decode() for w in some], add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self.known.update((word.encode(), ids) for word, ids in self._new_ids(new[at : at + 10_000]))
         for word, (stem, mark) in parts.items():
             self.known[word] = self.known[stem] + self.known[mark]
 

@@ -25,6 +25,32 @@ def test_word_ids_equal_whole_text_ids(spark, tables_dir):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text[:80]
 
 
+class CountedTexts:
+    """A tokenizer that counts the texts it is given."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, 0
+
+    def __getattr__(self, name):
+        def call(texts, **options):
+            self.texts += len(texts)
+            return getattr(self.tokenizer, name)(texts, **options)
+
+        return call
+
+
+def test_new_words_are_encoded_together():
+    letters = "abcdefghijklmnop"
+    # Words made up for this test; the last ones turn into several tokens' worth of text when lower-cased.
+    words = [a + b + c + end for a in letters for b in letters for c in "éxyz" for end in ("", ",")] + ["İ", "İ,", "aİb", "½", "x½,"]
+    own = WordIds(open(TOKENIZER, encoding="utf-8").read())
+    plain = own.tokenizer
+    own.tokenizer = CountedTexts(plain)
+    (ids,) = own.encode([" ".join(words)])
+    assert np.frombuffer(ids, "<u4").tolist() == plain.encode(" ".join(words), add_special_tokens=False).ids
+    assert own.tokenizer.texts < len(words) / 20
+
+
 def check_plan(histogram, capacity):
     plan = plan_sequences(histogram, capacity)
     packed = {}
