@@ -20,6 +20,8 @@ SPACE = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Words whose ids one Python worker remembers; past this it starts anew.
 REMEMBERED = 400_000
+#: Texts that are encoded or decoded at once.
+TEXTS = 500
 #: Words of equal length that advance together, and characters that they have at most.
 WORDS, CHARACTERS = 20_000, 1 << 19
 #: Pairs of pieces that are remembered with whether they fit.
@@ -197,6 +199,13 @@ def piece_encoder(model: bytes) -> PieceEncoder:
     return kept.encoder
 
 
+def in_parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The same rows in parts of at most ``TEXTS``, so that few results wait in memory at a time."""
+    for batch in batches:
+        for at in range(0, len(batch) or 1, TEXTS):
+            yield batch.iloc[at : at + TEXTS]
+
+
 def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """``docs`` with the ids of each whole text in ``ids_col`` (null for a null text), as the model's own library gives them."""
     with open(model_file, "rb") as file:
@@ -205,8 +214,8 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", ids_
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = piece_encoder(model)
-        for texts in batches:
-            ids = [x for at in range(0, len(texts), 500) for x in encoder.encode(texts.iloc[at : at + 500].fillna("").tolist())]
+        for texts in in_parts(batches):
+            ids = encoder.encode(texts.fillna("").tolist())
             yield pd.Series([None if text is None else x for text, x in zip(texts, ids, strict=True)], dtype=object)
 
     return docs.withColumn(ids_col, encode(text_col))
@@ -223,7 +232,7 @@ def decode_pieces(rows: DataFrame, model_file: str, ids_col: str = "ids", text_c
 
         # The merges, which take most of an encoder's memory, are not needed here.
         plain = plain_pieces(sentencepiece.SentencePieceProcessor(model_proto=model))
-        for ids in batches:
+        for ids in in_parts(batches):
             yield pd.Series([None if x is None else decoded(plain, x) for x in ids], dtype=object)
 
     return rows.withColumn(text_col, decode(ids_col))

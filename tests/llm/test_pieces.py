@@ -2,12 +2,13 @@
 
 import os
 
+import pandas as pd
 import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from logtide.llm.pieces import PieceEncoder, decode_pieces, encode_pieces, pieces_from_tables
+from logtide.llm.pieces import TEXTS, PieceEncoder, decode_pieces, encode_pieces, in_parts, pieces_from_tables
 from logtide.session import read_table
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -53,3 +54,9 @@ def test_rows(spark, tables_dir):
     assert [r["back"] for r in rows] == [r["text"] for r in rows] and rows[0]["ids"] is None and rows[2]["ids"] == library.encode("two  words")
     assert encode_pieces(docs.limit(0), MODEL).count() == 0
     assert pieces_from_tables(spark, tables_dir).where("NOT round_trip").count() == 0
+
+
+def test_large_batches_are_taken_in_parts():
+    batches = [pd.Series(range(2 * TEXTS + 1)), pd.Series([], dtype=int), pd.Series([7])]
+    parts = list(in_parts(iter(batches)))
+    assert max(map(len, parts)) == TEXTS and pd.concat(parts).tolist() == [*range(2 * TEXTS + 1), 7]
