@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logtide.operators.counters import BatchDeltaStore
+from logtide.schemas import RECORD_KEY
 from logtide.streaming.clickstream import distinct_records
 from logtide.streaming.runner import StreamJob, run_foreach_batch
 
@@ -41,4 +42,6 @@ def run_record_counts(
         counts.show(10, truncate=False)
         counts.unpersist()
 
-    return StreamJob(run_foreach_batch(distinct_records(records, dedupe), handle, f"{job_dir}/checkpoint", trigger), store.totals)
+    # Only what is counted goes through the search for copies, not the messages themselves.
+    needed = records.select(*RECORD_KEY, time_col)
+    return StreamJob(run_foreach_batch(distinct_records(needed, dedupe), handle, f"{job_dir}/checkpoint", trigger), store.totals)

@@ -19,7 +19,7 @@ from logtide.sources.messages import stream_record_files
 from logtide.streaming import words as W
 from logtide.streaming.behavior import run_json_project
 from logtide.streaming.blacklist import run_blacklist_filter
-from logtide.streaming.clickstream import ClickCounterStores, click_counter_handler, run_click_counters
+from logtide.streaming.clickstream import ClickCounterStores, click_counter_handler, distinct_records, run_click_counters
 from logtide.streaming.records import run_record_counts
 from logtide.streaming.runner import AVAILABLE_NOW, processing_time
 from logtide.streaming.sources import folder_lines, landed_rows
@@ -70,6 +70,21 @@ def test_streams_keep_state_on_disk_unless_the_session_names_a_store(spark, scra
         spark.conf.unset(provider)
 
 
+def test_counting_records_drops_the_messages_first(spark, scratch, monkeypatch):
+    row = (None, b"a message made up for this test", "t", 0, 7, T0, 0)
+    spark.createDataFrame([row, row], MESSAGE_RECORD).coalesce(1).write.parquet(f"{scratch}/in")
+    searched = []
+
+    def distinct(records, dedupe):
+        searched.append(set(records.columns))
+        return distinct_records(records, dedupe)
+
+    monkeypatch.setattr("logtide.streaming.records.distinct_records", distinct)
+    counts = run_record_counts(stream_record_files(spark, f"{scratch}/in"), f"{scratch}/job", AVAILABLE_NOW).result()
+    assert [r["record_count"] for r in counts.collect()] == [1]
+    assert searched == [{"topic", "partition", "offset", "timestamp"}]
+
+
 def _land(spark, rows, folder):
     spark.createDataFrame(rows, LINES).coalesce(1).write.mode("append").parquet(folder)
 
