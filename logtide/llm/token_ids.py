@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import sys
 from collections.abc import Iterator
 from types import ModuleType
@@ -13,8 +12,8 @@ import numpy as np
 
 #: Words whose ids one Python worker remembers at least, while they are in use; it never holds more than twice as many.
 REMEMBERED = 500_000
-#: Letters and then plain punctuation: two tokens' worth of text that is encoded apart anyway.
-STEM = re.compile(r"([^\W\d_]+)([!\"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~]+)")
+#: Plain punctuation, which is encoded apart from the letters before it anyway.
+MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Words of letters that are encoded as one text.
 JOINED = 200
 
@@ -37,57 +36,60 @@ class WordIds:
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         if suffix:
             self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self.marked = bool(self.ends.any())
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
-    def _new_ids(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+    def _new_ids(self, letters: list[bytes], others: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """Each word with its ids.  Words of letters alone are encoded together, which costs half as much."""
-        alone = []
-        letters = [w for w in words if w.lower().isalpha()] if self.ends.any() else []
-        chunks = [letters[at : at + JOINED] for at in range(0, len(letters), JOINED)]
-        for chunk, found in zip(chunks, self.tokenizer.encode_batch_fast([" ".join(c) for c in chunks], add_special_tokens=False), strict=True):
+        alone = others if self.marked else letters + others
+        chunks = [letters[at : at + JOINED] for at in range(0, len(letters), JOINED)] if self.marked else []
+        for chunk, found in zip(chunks, self.tokenizer.encode_batch_fast([b" ".join(c).decode() for c in chunks], add_special_tokens=False), strict=True):
             ids = np.array(found.ids, "<u4")
             ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
             if len(ends) == len(chunk):
                 raw = ids.tobytes()
-                yield from zip(chunk, (raw[a:b] for a, b in zip([0, *ends], ends)), strict=True)
+                yield from zip(chunk, [raw[a:b] for a, b in zip([0, *ends], ends)], strict=True)
             else:
-                alone += chunk
-        alone += set(words).difference(letters)
-        for word, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
+                alone = alone + chunk
+        for word, found in zip(alone, self.tokenizer.encode_batch_fast([w.decode() for w in alone], add_special_tokens=False), strict=True):
             yield word, np.array(found.ids, "<u4").tobytes()
 
-    def _learn(self, words: set[bytes]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.older, self.known = self.known, {}
+    def _unknown(self, words: set[bytes]) -> set[bytes]:
+        """Which of ``words`` are new; those remembered from earlier are known again."""
         again = words & self.older.keys()
-        self.known.update((w, self.older[w]) for w in again)
-        parts, new = {}, set()
-        for raw in words - again:
-            word = raw.decode()
-            if (m := STEM.fullmatch(word)) and m[1].lower().isalpha() and b"<|" not in raw:
-                parts[raw] = pair = m[1].encode(), m[2].encode()
-                new.update(w for w, p in zip(m.groups(), pair) if p not in self.known)
-            else:
-                new.add(word)
-        new = list(new)
-        for at in range(0, len(new), 10_000):
-            self.known.update((word.encode(), ids) for word, ids in self._new_ids(new[at : at + 10_000]))
-        for word, (stem, mark) in parts.items():
-            self.known[word] = self.known[stem] + self.known[mark]
+        self.known.update(zip(again, map(self.older.__getitem__, again), strict=True))
+        return words.difference(self.known)
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Add ``words`` to the known ones."""
+        known, letters, others, parts = self.known, set(), set(), []
+        for word in self._unknown(words):
+            stem = word.rstrip(MARKS)
+            if not (stem.isalpha() or (not stem.isascii() and stem.decode().lower().isalpha())) or b"<|" in word:
+                others.add(word)
+                continue
+            letters.add(stem)
+            if len(stem) < len(word):
+                mark = word[len(stem) :]
+                others.add(mark)
+                parts.append((word, stem, mark))
+        letters, others = list(self._unknown(letters)), list(self._unknown(others))
+        for at in range(0, max(len(letters), len(others)), 10_000):
+            known.update(self._new_ids(letters[at : at + 10_000], others[at : at + 10_000]))
+        for word, stem, mark in parts:
+            known[word] = known[stem] + known[mark]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text its ids as little-endian 32-bit numbers."""
         raw = [t.encode() for t in texts]
         # A special token is spelt in lower case; capitals must not turn into one.
         words = [(r if b"<|" in r else r.lower()).split() for r in raw]
-        found = [list(map(self.known.get, w)) for w in words]
-        new = [at for at, ids in enumerate(found) if None in ids]
-        if new:
-            self._learn({w for at in new for w, ids in zip(words[at], found[at], strict=True) if ids is None})
-            for at in new:
-                found[at] = [self.known[w] if ids is None else ids for w, ids in zip(words[at], found[at], strict=True)]
-        return [b"".join(ids) for ids in found]
+        if len(self.known) > REMEMBERED:
+            self.older, self.known = self.known, {}
+        if new := set().union(*words).difference(self.known):
+            self._learn(new)
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
 def word_ids(definition: str) -> WordIds:

@@ -51,6 +51,17 @@ def test_new_words_are_encoded_together():
     assert own.tokenizer.texts < len(words) / 20
 
 
+def test_older_words_are_not_encoded_again():
+    own = WordIds(open(TOKENIZER, encoding="utf-8").read())
+    own.encode(["kalomera tivonesku ,"])
+    own.older, own.known = own.known, {}
+    plain = own.tokenizer
+    own.tokenizer = CountedTexts(plain)
+    (ids,) = own.encode(["kalomera, tivonesku,"])
+    assert np.frombuffer(ids, "<u4").tolist() == plain.encode("kalomera, tivonesku,", add_special_tokens=False).ids
+    assert own.tokenizer.texts == 0
+
+
 def check_plan(histogram, capacity):
     plan = plan_sequences(histogram, capacity)
     packed = {}
