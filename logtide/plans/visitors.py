site_visits: send each visitor's half hours on once

Symptom: site_visits shuffled 778 MB for 0.055 GB of click messages, because its partial sums were shuffled again to find pauses, to join the visits back, and twice more to count courses.
Evidence: measured on 2 million messages: 8 exchanges and a sort-merge join, 5.9 million rows read, up to 130 MB of memory in a task.
Fix: add up the clicks of an ip and half hour with the set of their courses, shuffle these rows once by ip, and look for pauses and put visits together there, without a join. Rows of one ip grow with the time it is active, not with its clicks.
Effect: at 1 GB of input CPU 1130 -> 1095 s, shuffle 7.97 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.08 GB, longest task 26 -> 34 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 6228 -> 5505 s, shuffle 48.43 -> 23.59 GB, spill 0.00 -> 0.00 GB, read 9.17 -> 6.50 GB, longest task 51 -> 55 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1372 -> 1250 s, shuffle 7.97 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.08 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -26,22 +26,27 @@ def site_visits(clicks: DataFrame, pause_s: int = PAUSE_S) -> DataFrame:
     (of several in that second, the one with the smallest record key).
 
     Clicks of one ip within one stretch of ``pause_s`` seconds always belong
-    together, so they are added up first.  Pauses are then looked for between
-    stretches, of which an ip has few however often it clicks.
+    together, so they are added up first, with the set of their courses.  An ip
+    then has few rows however often it clicks, and they are sent on once: pauses
+    between stretches are looked for, and visits put together, where they arrive.
+    Clicks without an ip or a time belong to no visit.
     """
     stretch = F.floor(F.col("second") / pause_s).alias("stretch")
     opening = F.min(F.struct("second", *RECORD_KEY, "time", "host")).alias("opening")
     closing = F.max(F.struct("second", "time")).alias("closing")
-    parts = stored(clicks.groupBy("ip", stretch, "course_id").agg(F.count(F.lit(1)).alias("clicks"), opening, closing), "visit-parts")
+    courses = F.collect_set(F.when(F.col("course_id") != 0, F.col("course_id"))).alias("courses")
+    known = clicks.where(F.col("ip").isNotNull() & F.col("second").isNotNull())
+    parts = stored(known.groupBy("ip", stretch).agg(F.count(F.lit(1)).alias("clicks"), opening, closing, courses), "visit-parts")
+    # The record key has told which click of a second came first; it is not sent on.
+    parts = parts.withColumn("opening", F.struct("opening.second", "opening.time", "opening.host"))
     in_order = Window.partitionBy("ip").orderBy("stretch")
-    spans = parts.groupBy("ip", "stretch").agg(F.min("opening.second").alias("first"), F.max("closing.second").alias("last"))
-    fresh = F.coalesce(F.col("first") - F.lag("last").over(in_order) > pause_s, F.lit(True))
-    visits = spans.select("ip", "stretch", F.when(fresh, F.col("stretch")).alias("began")).select("ip", "stretch", F.last("began", ignorenulls=True).over(in_order).alias("visit"))
-    course = F.when(F.col("course_id") != 0, F.col("course_id"))
-    whole = parts.join(visits, ["ip", "stretch"]).groupBy("ip", "visit").agg(
-        F.min("opening").alias("opening"), F.max("closing").alias("closing"), F.sum("clicks").cast("bigint").alias("click_count"), F.count_distinct(course).alias("course_count")
+    fresh = F.coalesce(F.col("opening.second") - F.lag("closing.second").over(in_order) > pause_s, F.lit(True))
+    visits = parts.withColumn("began", F.when(fresh, F.col("stretch"))).withColumn("visit", F.last("began", ignorenulls=True).over(in_order))
+    whole = visits.groupBy("ip", "visit").agg(
+        F.min("opening").alias("opening"), F.max("closing").alias("closing"), F.sum("clicks").cast("bigint").alias("click_count"), F.flatten(F.collect_list("courses")).alias("courses")
     )
-    return whole.select("ip", F.col("opening.time").alias("started"), F.col("closing.time").alias("ended"), (F.col("closing.second") - F.col("opening.second")).alias("duration_s"), "click_count", "course_count", "opening.host")
+    course_count = F.size(F.array_distinct("courses")).cast("bigint").alias("course_count")
+    return whole.select("ip", F.col("opening.time").alias("started"), F.col("closing.time").alias("ended"), (F.col("closing.second") - F.col("opening.second")).alias("duration_s"), "click_count", course_count, "opening.host")
 
 
 def course_recommendations(clicks: DataFrame, k: int = 10) -> DataFrame:

@@ -17,6 +17,7 @@ from logtide.streaming.runner import AVAILABLE_NOW, processing_time
 from tests.compare import assert_same_rows
 
 T0 = dt.datetime(2024, 3, 1)
+CLICKS = "topic string, partition int, offset long, ip string, time string, second long, course_id int, host string"
 
 
 def test_visits_equal_comparing_each_click_with_the_last(spark):
@@ -36,10 +37,31 @@ def test_visits_equal_comparing_each_click_with_the_last(spark):
                 visits.append((ip, own[0][4], own[-1][4], own[-1][5] - own[0][5], len(own), len({c[6] for c in own} - {0}), own[0][7]))
                 own = []
             own.append(click)
-    clicks = spark.createDataFrame(rows, "topic string, partition int, offset long, ip string, time string, second long, course_id int, host string")
+    clicks = spark.createDataFrame(rows, CLICKS)
     assert sorted(map(tuple, V.site_visits(clicks.repartition(4)).collect())) == sorted(visits)
 
 
+def test_visits_are_put_together_with_one_shuffle(spark):
+    clicks = spark.createDataFrame([("t", 0, 0, "a", "20240301000000", 0, 5, "h")], CLICKS)
+    plan = V.site_visits(clicks)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(ip") == plan.count("Exchange") == 1
+
+
+def test_visits_of_odd_clicks(spark):
+    rows = [
+        ("t", 0, 1, "", "20240301000000", 0, None, None),
+        ("t", 0, 0, "", "20240301000000", 0, 0, "h"),
+        ("t", 0, 2, "", "20240301003000", 1800, 5, "k"),
+        ("t", 0, 3, "", "20240301003000", 1800, 5, None),
+        ("t", 0, 4, None, "20240301000000", 0, 5, "h"),
+        ("t", 0, 5, "b", None, None, 5, "h"),
+        ("t", 0, 6, "c", "19691231235959", -1, None, None),
+    ]
+    found = V.site_visits(spark.createDataFrame(rows, CLICKS)).collect()
+    assert sorted(map(tuple, found)) == [("", "20240301000000", "20240301003000", 1800, 4, 1, "h"), ("c", "19691231235959", "19691231235959", 0, 1, 0, None)]
+    assert V.site_visits(spark.createDataFrame([], CLICKS)).collect() == []
+
+
 def test_recommendations_small_case(spark):
     seen = {1: "abcd", 2: "abce", 3: "ab", 4: "z", 5: "cd"}
     clicks = [(ip, course) for course, ips in seen.items() for ip in ips] * 3
