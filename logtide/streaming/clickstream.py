@@ -143,12 +143,12 @@ def run_click_counters(
 
     ``records`` has the message-record layout (a topic read by offset or as a
     consumer group, or landed record files); ``dedupe`` is passed to
-    :func:`distinct_records`.  Re-running with the same ``job_dir`` resumes
-    from its checkpoint.
+    :func:`distinct_records`.  Only the record key and the message itself are
+    sent on to it.  Re-running with the same ``job_dir`` resumes from its checkpoint.
     """
     stores = ClickCounterStores(records.sparkSession, job_dir).create()
     stores.query = run_foreach_batch(
-        distinct_records(records, dedupe),
+        distinct_records(records.select(*RECORD_KEY, "value"), dedupe),
         click_counter_handler(stores, url_prefix=url_prefix, compact_every=compact_every),
         f"{job_dir}/checkpoint",
         trigger,

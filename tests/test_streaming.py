@@ -85,6 +85,23 @@ def test_counting_records_drops_the_messages_first(spark, scratch, monkeypatch):
     assert searched == [{"topic", "partition", "offset", "timestamp"}]
 
 
+def test_counting_clicks_searches_copies_by_key_and_message_alone(spark, scratch, monkeypatch):
+    line = "10.0.0.1\t2024-03-13 20:00:00\tGET class/5.html HTTP/1.1\t200\t-"  # made up for this test
+    rows = [(b"agent", line.encode(), "t", 0, 7, T0, 0), (None, line.encode(), "t", 0, 7, T0, 1), (b"agent", None, "t", 0, 8, T0, 0)]
+    spark.createDataFrame(rows, MESSAGE_RECORD).coalesce(1).write.parquet(f"{scratch}/in")
+    searched = []
+
+    def distinct(records, dedupe):
+        searched.append(set(records.columns))
+        return distinct_records(records, dedupe)
+
+    monkeypatch.setattr("logtide.streaming.clickstream.distinct_records", distinct)
+    stores = run_click_counters(stream_record_files(spark, f"{scratch}/in"), f"{scratch}/job", AVAILABLE_NOW)
+    assert [tuple(r) for r in stores.course_table().collect()] == [("20240313", 5, "20240313_5", 1)]
+    assert [(r["offset"], r["raw"], r["reason"]) for r in stores.rejected().collect()] == [(8, None, "null")]
+    assert searched == [{"topic", "partition", "offset", "value"}]
+
+
 def _land(spark, rows, folder):
     spark.createDataFrame(rows, LINES).coalesce(1).write.mode("append").parquet(folder)
 
